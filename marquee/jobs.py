@@ -265,3 +265,41 @@ def daily_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.late_rating_report(rating_feed(spark, data_dir))
+
+
+# Report runs.
+
+
+def all_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all ten reports from one read of each export and save them; rows written per table.
+
+    Tables go under the shared checkpoint folder, one folder per input folder.
+    """
+    from marquee.plans import runs
+
+    out_dir = runs.state_dir(spark, "reports", data_dir)
+    return runs.all_reports_run(spark, movies(spark, data_dir), keywords(spark, data_dir), out_dir)
+
+
+def report_rerun_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge freshly computed genre counts by name into the saved movies_type_num table."""
+    from marquee.plans import runs
+
+    table = runs.state_dir(spark, "movies_type_num", data_dir)
+    return runs.report_rerun_upsert(spark, movies(spark, data_dir), table)
+
+
+def incremental_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add counts of export lines newer than the last run to the saved genre counts."""
+    from marquee.plans import runs
+
+    state = runs.state_dir(spark, "incremental_genre_counts", data_dir)
+    return runs.incremental_genre_counts(movies(spark, data_dir), state)
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register exports and reports as views and answer the default genre overview query."""
+    from marquee.plans import runs
+
+    return runs.sql_over_views(spark, movies(spark, data_dir), keywords(spark, data_dir),
+                               ratings=rating_feed(spark, data_dir))
