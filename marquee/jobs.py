@@ -303,3 +303,54 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return runs.sql_over_views(spark, movies(spark, data_dir), keywords(spark, data_dir),
                                ratings=rating_feed(spark, data_dir))
+
+
+# Approximate aggregates.
+
+
+def approx_distinct_keywords_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import approximate
+
+    return approximate.approx_distinct_keywords_per_genre(movies(spark, data_dir), keywords(spark, data_dir))
+
+
+def approx_revenue_quartiles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import approximate
+
+    return approximate.approx_revenue_quartiles_per_genre(movies(spark, data_dir))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import approximate
+
+    return approximate.approx_top_keywords(keywords(spark, data_dir))
+
+
+def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import approximate
+
+    return approximate.approx_raters_per_movie(rating_feed(spark, data_dir))
+
+
+# Companies and similar movies.
+
+
+def company_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company clusters; iterations are checkpointed to ``spark.checkpoint.dir``."""
+    from marquee.plans import network
+    from marquee.sources.sinks import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return network.company_collaboration_components(movies(spark, data_dir))
+
+
+def similar_movies_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import network
+
+    return network.similar_movies_by_keywords(keywords(spark, data_dir))
+
+
+def approx_similar_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import network
+
+    return network.approx_similar_movie_pairs(keywords(spark, data_dir))

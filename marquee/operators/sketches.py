@@ -1,0 +1,37 @@
+"""One-pass frequent-item sketch.
+
+Each partition keeps a Misra-Gries summary of at most ``k`` counters: when the
+summary grows past ``k`` items, the ``(k+1)``-th largest count is subtracted
+from all counters and non-positive ones are dropped.  Summaries of different
+partitions merge by adding counters (Agarwal et al., "Mergeable summaries"),
+so the shuffle carries at most ``k`` rows per partition whatever the number of
+distinct items.  Every merged counter underestimates the true count by at most
+``T / (k + 1)``, ``T`` being the total number of items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_items(items: DataFrame, column: str, k: int) -> DataFrame:
+    """``(item, est)``: merged Misra-Gries counters of the non-null values of ``column``."""
+
+    # Defined inside so that it is shipped to the Python workers by value.
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            vc = batch[column].value_counts()
+            counts = counts.add(vc, fill_value=0).astype("int64")
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        yield pd.DataFrame({"item": counts.index.astype(object), "est": counts.values.astype("int64")})
+
+    sketch = items.select(column).where(F.col(column).isNotNull()).mapInPandas(summarize, "item string, est long")
+    return sketch.groupBy("item").agg(F.sum("est").alias("est"))

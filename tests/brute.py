@@ -323,3 +323,77 @@ def movie_rating_stats(ratings):
     for (u, m), (rt, _, _) in current_ratings(ratings).items():
         per[m].append(rt)
     return {(m,): (len(v), sum(v) / len(v), min(v), max(v)) for m, v in per.items()}
+
+
+def keyword_sets(keywords):
+    sets = defaultdict(set)
+    for r in records(keywords):
+        for _, e in elements(r["keywords"], "keywords"):
+            if e["name"] is not None:
+                sets[r["id"]].add(e["name"])
+    return {i: s for i, s in sets.items() if s}
+
+
+def top_similar(keywords, n=10):
+    sets = keyword_sets(keywords)
+    ids = sorted(sets)
+    inverted = defaultdict(set)
+    for i, s in sets.items():
+        for k in s:
+            inverted[k].add(i)
+    out = {}
+    for a in ids:
+        partners = set().union(*(inverted[k] for k in sets[a])) - {a}
+        scored = []
+        for b in partners:
+            inter = len(sets[a] & sets[b])
+            scored.append((-inter / len(sets[a] | sets[b]), b))
+        scored.sort()
+        for rank, (negj, b) in enumerate(scored[:n], 1):
+            out[(a, rank)] = (b, -negj)
+    return out
+
+
+def similar_pairs(keywords, threshold):
+    sets = keyword_sets(keywords)
+    inverted = defaultdict(set)
+    for i, s in sets.items():
+        for k in s:
+            inverted[k].add(i)
+    out = {}
+    for a in sets:
+        for b in set().union(*(inverted[k] for k in sets[a])):
+            if a < b:
+                j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+                if j >= threshold:
+                    out[(a, b)] = j
+    return out
+
+
+def company_components(movies):
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in records(movies):
+        names = {e["name"] for _, e in elements(r["production_companies"], "production_companies") if e["name"] is not None}
+        for nm in names:
+            parent.setdefault(nm, nm)
+        names = sorted(names)
+        for nm in names[1:]:
+            ra, rb = find(names[0]), find(nm)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for nm in parent:
+        members[find(nm)].append(nm)
+    out = {}
+    for ms in members.values():
+        root = min(ms)
+        for nm in ms:
+            out[(nm,)] = (root, len(ms))
+    return out
