@@ -354,3 +354,72 @@ def approx_similar_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     from marquee.plans import network
 
     return network.approx_similar_movie_pairs(keywords(spark, data_dir))
+
+
+# Streaming: each job processes the export as a stream until caught up and
+# returns its result table.  Checkpoints and tables live under the shared
+# checkpoint folder, one folder per input folder, so running a job again
+# resumes where it stopped.
+
+
+def _stream_folders(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    from marquee.plans.runs import state_dir
+    from marquee.streaming.jobs import job_folders
+
+    return job_folders(state_dir(spark, "streaming", data_dir), name)
+
+
+def streaming_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre counts kept current from the movie export stream (table movies_type_num)."""
+    from marquee.sources.exports import movies_stream
+    from marquee.streaming import jobs as streaming
+
+    table, checkpoint = _stream_folders(spark, data_dir, "movies_type_num")
+    return streaming.streaming_genre_counts(spark, movies_stream(spark, data_dir), table, checkpoint)
+
+
+def streaming_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts kept current from the keyword export stream."""
+    from marquee.sources.exports import keywords_stream
+    from marquee.streaming import jobs as streaming
+
+    table, checkpoint = _stream_folders(spark, data_dir, "movies_keywords")
+    return streaming.streaming_keyword_counts(spark, keywords_stream(spark, data_dir), table, checkpoint)
+
+
+def streaming_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies table keyed by id maintained from the export stream, newest export line winning."""
+    from marquee.sources.exports import movies_stream
+    from marquee.streaming import jobs as streaming
+
+    table, checkpoint = _stream_folders(spark, data_dir, "movies_by_id")
+    return streaming.streaming_movie_upsert(spark, movies_stream(spark, data_dir), table, checkpoint)
+
+
+def streaming_rating_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating feed with redelivered copies dropped, appended once per event."""
+    from marquee.sources.exports import ratings_stream
+    from marquee.streaming import jobs as streaming
+
+    table, checkpoint = _stream_folders(spark, data_dir, "rating_events")
+    return streaming.streaming_rating_dedup(spark, ratings_stream(spark, data_dir), table, checkpoint)
+
+
+def streaming_hourly_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating events per movie per hour, accepting events up to an hour late."""
+    from marquee.sources.exports import ratings_stream
+    from marquee.streaming import jobs as streaming
+
+    table, checkpoint = _stream_folders(spark, data_dir, "hourly_movie_ratings")
+    return streaming.streaming_hourly_movie_ratings(
+        spark, ratings_stream(spark, data_dir), rating_feed(spark, data_dir), table, checkpoint
+    )
+
+
+def streaming_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie raters and mean current rating kept current from the rating stream."""
+    from marquee.sources.exports import ratings_stream
+    from marquee.streaming import jobs as streaming
+
+    table, checkpoint = _stream_folders(spark, data_dir, "current_ratings")
+    return streaming.streaming_movie_rating_stats(spark, ratings_stream(spark, data_dir), table, checkpoint)

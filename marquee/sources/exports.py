@@ -79,26 +79,39 @@ def read_keywords_csv(spark: SparkSession, path: str, header: bool = False) -> D
     return raw.select(F.col("id").try_cast("bigint").alias("id"), "keywords")
 
 
-def movies_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
-    """Streaming read of the movie export folder or file, in stored order."""
-    reader = spark.readStream.schema(MOVIE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, "movies"))
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+
 
+def _stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None):
+    """Streaming read of table ``name``: a folder of Parquet files, or a single file.
 
-def keywords_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(KEYWORD_SCHEMA)
+    A single file is read through its folder with a file-name filter, since
+    the file source watches folders.  Files are taken oldest first.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, "movie_keywords"))
+    path = table_path(data_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def ratings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(RATING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, "ratings"))
+def movies_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the movie export, in stored order."""
+    return _stream(spark, data_dir, "movies", MOVIE_SCHEMA, max_files_per_trigger)
+
+
+def keywords_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the keyword export, in stored order."""
+    return _stream(spark, data_dir, "movie_keywords", KEYWORD_SCHEMA, max_files_per_trigger)
+
+
+def ratings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the rating feed, in stored order."""
+    return _stream(spark, data_dir, "ratings", RATING_SCHEMA, max_files_per_trigger)
 
 
 __all__ = [
