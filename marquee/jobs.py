@@ -423,3 +423,42 @@ def streaming_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFram
 
     table, checkpoint = _stream_folders(spark, data_dir, "current_ratings")
     return streaming.streaming_movie_rating_stats(spark, ratings_stream(spark, data_dir), table, checkpoint)
+
+
+# Statistics and models.
+
+
+def revenue_runtime_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import models
+
+    return models.revenue_runtime_regression(movies(spark, data_dir))
+
+
+def genre_runtime_vote_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import models
+
+    return models.genre_runtime_vote_correlation(movies(spark, data_dir))
+
+
+def vote_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings of held-out movies; trees checkpoint to ``spark.checkpoint.dir``."""
+    from marquee.plans import models
+    from marquee.sources.sinks import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return models.vote_prediction_model(movies(spark, data_dir))
+
+
+def genre_from_overview_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marquee.plans import models
+
+    return models.genre_from_overview_classifier(movies(spark, data_dir))
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten unseen movies per user; ALS checkpoints to ``spark.checkpoint.dir``."""
+    from marquee.plans import models
+    from marquee.sources.sinks import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return models.movie_recommendations(movies(spark, data_dir), rating_feed(spark, data_dir))
