@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import is_numeric_year, release_year
 from marquee.functions.lists import decode_list, distinct_names
+from marquee.functions.lists_sql import elements_sql
 from marquee.functions.numbers import rating, runtime_minutes, whole_number
 from marquee.operators.latest import latest_per_key
 from marquee.operators.ranking import top_n_per_group
 from marquee.operators.unnest import list_elements
-from marquee.plans.reports import country_company_counts
+from marquee.plans.reports import COUNTRY_COMPANY_COUNTS_SQL, country_company_counts
 
 
 def _count():
@@ -298,3 +299,138 @@ def top_companies_per_country(movies: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("num").desc(), F.col("company").asc_nulls_last()]
     top = top_n_per_group(counts, ["country"], order, n)
     return top.select("country", F.col("rank").cast("int"), "company", "num")
+
+
+# DuckDB SQL versions, used to check the DataFrame plans.
+_YEAR = "split_part(release_date, '/', 1)"
+_REV = "CASE WHEN regexp_full_match(revenue, '[0-9]+') THEN TRY_CAST(revenue AS BIGINT) END"
+_BUDGET = "CASE WHEN regexp_full_match(budget, '[0-9]+') THEN TRY_CAST(budget AS BIGINT) END"
+_VCOUNT = "CASE WHEN regexp_full_match(vote_count, '[0-9]+') THEN TRY_CAST(vote_count AS BIGINT) END"
+_VOTE = "CASE WHEN regexp_full_match(vote_average, '[0-9.]+') THEN TRY_CAST(vote_average AS DOUBLE) END"
+_RT = "TRY_CAST(regexp_extract(runtime, '^([+-]?[0-9]+)(\\.0+)?$', 1) AS INTEGER)"
+_LATEST = "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1)"
+
+
+def _sub(select: str) -> str:
+    return f"({select})"
+
+
+GENRE_YEAR_REVENUE_SQL = f"""
+SELECT e_name AS "type", year, count(*) AS num, CAST(sum(r) AS BIGINT) AS revenue
+FROM {elements_sql(_sub(f"SELECT genres, {_YEAR} AS year, {_REV} AS r FROM movies"), 'genres', 'year, r')}
+WHERE year IS NOT NULL AND r IS NOT NULL GROUP BY e_name, year"""
+
+GENRE_COOCCURRENCE_SQL = f"""
+WITH g AS (SELECT DISTINCT export_line, e_name FROM {elements_sql('movies', 'genres', 'export_line')} WHERE e_name IS NOT NULL)
+SELECT a.e_name AS genre_a, b.e_name AS genre_b, count(*) AS num
+FROM g a JOIN g b ON a.export_line = b.export_line AND a.e_name < b.e_name GROUP BY 1, 2"""
+
+COMPANY_COUNTS_SQL = f"""
+SELECT e_name AS company, count(*) AS num FROM {elements_sql('movies', 'production_companies', 'export_line')} GROUP BY e_name"""
+
+COMPANY_REVENUE_SQL = f"""
+SELECT e_name AS company, count(*) AS num, CAST(sum(r) AS BIGINT) AS revenue
+FROM {elements_sql(_sub(f"SELECT production_companies, {_REV} AS r FROM movies"), 'production_companies', 'r')}
+WHERE r IS NOT NULL GROUP BY e_name"""
+
+COUNTRY_REVENUE_SQL = f"""
+SELECT e_iso_3166_1 AS short, count(*) AS num, CAST(sum(r) AS BIGINT) AS revenue
+FROM {elements_sql(_sub(f"SELECT production_countries, {_REV} AS r FROM movies"), 'production_countries', 'r')}
+WHERE r IS NOT NULL GROUP BY e_iso_3166_1"""
+
+COUNTRY_GENRE_COUNTS_SQL = f"""
+SELECT c.e_iso_3166_1 AS short, g.e_name AS "type", count(*) AS num
+FROM {elements_sql('movies', 'production_countries', 'export_line')} c
+JOIN {elements_sql('movies', 'genres', 'export_line')} g USING (export_line) GROUP BY 1, 2"""
+
+COUNTRY_YEAR_COUNTS_SQL = f"""
+SELECT e_iso_3166_1 AS short, year, count(*) AS num
+FROM {elements_sql(_sub(f"SELECT production_countries, {_YEAR} AS year FROM movies"), 'production_countries', 'year')}
+WHERE year IS NOT NULL GROUP BY 1, 2"""
+
+_GENRE_RUNTIMES = f"""(SELECT e_name AS "type", t FROM {elements_sql(_sub(f"SELECT genres, {_RT} AS t FROM movies"), 'genres', 't')} WHERE t > 0)"""
+
+GENRE_RUNTIME_STATS_SQL = f"""
+SELECT "type", count(*) AS num, avg(t) AS avg_time, min(t) AS min_time, max(t) AS max_time FROM {_GENRE_RUNTIMES} GROUP BY 1"""
+
+GENRE_MEDIAN_RUNTIME_SQL = f"""
+SELECT "type", count(*) AS num, quantile_disc(t, 0.5) AS median_time FROM {_GENRE_RUNTIMES} GROUP BY 1"""
+
+YEARLY_AVG_VOTE_SQL = f"""
+SELECT year, count(*) AS num, avg(v) AS vote FROM (SELECT {_YEAR} AS year, {_VOTE} AS v FROM movies)
+WHERE year IS NOT NULL AND v IS NOT NULL GROUP BY year"""
+
+RUNTIME_BUCKET_REVENUE_SQL = f"""
+SELECT CAST(floor(t / 10) * 10 AS INTEGER) AS bucket, count(*) AS num, CAST(sum(r) AS BIGINT) AS revenue, avg(r) AS avg_revenue
+FROM (SELECT {_RT} AS t, {_REV} AS r FROM movies) WHERE t > 0 AND r IS NOT NULL GROUP BY 1"""
+
+RUNTIME_BUCKET_VOTE_SQL = f"""
+SELECT CAST(floor(t / 10) * 10 AS INTEGER) AS bucket, count(*) AS num, avg(v) AS vote
+FROM (SELECT {_RT} AS t, {_VOTE} AS v FROM movies) WHERE t > 0 AND v IS NOT NULL GROUP BY 1"""
+
+VOTE_HISTOGRAM_SQL = f"""
+SELECT floor(v * 2) / 2 AS bin, count(*) AS num FROM (SELECT {_VOTE} AS v FROM movies) WHERE v IS NOT NULL GROUP BY 1"""
+
+LANGUAGE_COUNTS_SQL = f"""SELECT original_language, count(*) AS num FROM {_LATEST} GROUP BY 1"""
+
+TOP_REVENUE_PER_YEAR_SQL = f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, id, title, revenue FROM (
+  SELECT year, id, title, revenue, row_number() OVER (PARTITION BY year ORDER BY revenue DESC, id) AS rank
+  FROM (SELECT {_YEAR} AS year, id, title, {_REV} AS revenue FROM {_LATEST})
+  WHERE year IS NOT NULL AND revenue > 0) WHERE rank <= 10"""
+
+_GENRE_KEYWORD_PAIRS = f"""(
+  SELECT DISTINCT g.id, g.e_name AS "type", k.e_name AS keyword
+  FROM {elements_sql(_LATEST, 'genres', 'id')} g
+  JOIN {elements_sql('movie_keywords', 'keywords', 'id')} k USING (id)
+  WHERE g.e_name IS NOT NULL AND k.e_name IS NOT NULL)"""
+
+GENRE_KEYWORD_COUNTS_SQL = f"""SELECT "type", keyword, count(*) AS num FROM {_GENRE_KEYWORD_PAIRS} GROUP BY 1, 2"""
+
+TOP_KEYWORDS_PER_GENRE_SQL = f"""
+SELECT "type", CAST(rank AS INTEGER) AS rank, keyword, num FROM (
+  SELECT *, row_number() OVER (PARTITION BY "type" ORDER BY num DESC, keyword) AS rank FROM ({GENRE_KEYWORD_COUNTS_SQL}))
+WHERE rank <= 20"""
+
+KEYWORD_YEAR_TRENDS_SQL = f"""
+SELECT keyword, year, count(*) AS num FROM (
+  SELECT DISTINCT m.id, m.year, k.e_name AS keyword
+  FROM (SELECT id, {_YEAR} AS year FROM {_LATEST}) m
+  JOIN {elements_sql('movie_keywords', 'keywords', 'id')} k USING (id)
+  WHERE m.year IS NOT NULL AND k.e_name IS NOT NULL) GROUP BY 1, 2"""
+
+GENRE_SHARE_PER_YEAR_SQL = f"""
+SELECT year, "type", num, num / sum(num) OVER (PARTITION BY year) AS share FROM (
+  SELECT e_name AS "type", year, count(*) AS num
+  FROM {elements_sql(_sub(f"SELECT genres, {_YEAR} AS year FROM movies WHERE release_date IS NOT NULL"), 'genres', 'year')}
+  GROUP BY 1, 2)"""
+
+YEARLY_REVENUE_GROWTH_SQL = f"""
+WITH y AS (
+  SELECT year, CAST(sum(r) AS BIGINT) AS revenue FROM (SELECT {_YEAR} AS year, {_REV} AS r FROM movies)
+  WHERE regexp_full_match(year, '[0-9]{{4}}') AND r IS NOT NULL GROUP BY year)
+SELECT y.year, y.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN y.revenue / p.revenue - 1 END AS growth
+FROM y LEFT JOIN y p ON CAST(p.year AS INTEGER) = CAST(y.year AS INTEGER) - 1"""
+
+CUMULATIVE_MOVIES_PER_YEAR_SQL = f"""
+SELECT year, num, CAST(sum(num) OVER (ORDER BY year) AS BIGINT) AS total FROM (
+  SELECT {_YEAR} AS year, count(*) AS num FROM {_LATEST}
+  WHERE regexp_full_match({_YEAR}, '[0-9]{{4}}') GROUP BY 1)"""
+
+GENRE_WEIGHTED_VOTE_SQL = f"""
+SELECT e_name AS "type", CAST(sum(c) AS BIGINT) AS votes,
+       CASE WHEN sum(c) <> 0 THEN sum(v * c) / sum(c) END AS vote
+FROM {elements_sql(_sub(f"SELECT genres, {_VOTE} AS v, {_VCOUNT} AS c FROM movies"), 'genres', 'v, c')}
+WHERE v IS NOT NULL AND c IS NOT NULL GROUP BY 1"""
+
+GENRE_RETURN_ON_BUDGET_SQL = f"""
+SELECT e_name AS "type", count(*) AS num, CAST(sum(b) AS BIGINT) AS budget, CAST(sum(r) AS BIGINT) AS revenue,
+       sum(r) / sum(b) AS ratio
+FROM {elements_sql(_sub(f"SELECT genres, {_BUDGET} AS b, {_REV} AS r FROM movies"), 'genres', 'b, r')}
+WHERE b > 0 AND r > 0 GROUP BY 1"""
+
+TOP_COMPANIES_PER_COUNTRY_SQL = f"""
+SELECT country, CAST(rank AS INTEGER) AS rank, company, num FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY num DESC, company NULLS LAST) AS rank
+  FROM ({COUNTRY_COMPANY_COUNTS_SQL})) WHERE rank <= 10"""

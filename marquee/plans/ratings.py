@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import decode_list, distinct_names
+from marquee.functions.lists_sql import elements_sql
 from marquee.functions.numbers import rating
 from marquee.operators.latest import latest_per_key
 from marquee.operators.ratings import current_ratings as _current
@@ -89,3 +90,37 @@ def late_rating_report(ratings: DataFrame, late_after_seconds: int = 3600) -> Da
     return events.groupBy(utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(delay > late_after_seconds * 1_000_000).alias("late")
     )
+
+
+# DuckDB SQL versions, used to check the DataFrame plans.
+_DAY = "DATE '1970-01-01' + CAST(epoch_us({c}) // 86400000000 AS INTEGER)"
+_CURRENT = """(SELECT user_id, movie_id, arg_max(rating, rated_at) AS rating, max(rated_at) AS rated_at,
+               count(DISTINCT rated_at) AS versions FROM ratings GROUP BY 1, 2)"""
+
+CURRENT_RATINGS_SQL = f"SELECT * FROM {_CURRENT}"
+
+MOVIE_RATING_STATS_SQL = f"""
+SELECT movie_id, count(*) AS raters, avg(rating) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM {_CURRENT} GROUP BY 1"""
+
+VOTE_AVERAGE_CHECK_SQL = f"""
+SELECT id, vote, raters, 2 * mean_rating AS feed_vote, vote - 2 * mean_rating AS diff FROM (
+  SELECT id, CASE WHEN regexp_full_match(vote_average, '[0-9.]+') THEN TRY_CAST(vote_average AS DOUBLE) END AS vote
+  FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1)
+) m JOIN ({MOVIE_RATING_STATS_SQL}) s ON s.movie_id = m.id WHERE vote IS NOT NULL"""
+
+GENRE_RATING_MEAN_SQL = f"""
+SELECT g."type", count(*) AS n, avg(c.rating) AS mean_rating
+FROM (SELECT DISTINCT id, e_name AS "type" FROM {elements_sql(
+    "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1)",
+    'genres', 'id')} WHERE e_name IS NOT NULL) g
+JOIN {_CURRENT} c ON c.movie_id = g.id GROUP BY 1"""
+
+DAILY_RATING_ACTIVITY_SQL = f"""
+SELECT {_DAY.format(c='rated_at')} AS day, count(*) AS events, count(DISTINCT user_id) AS users
+FROM (SELECT DISTINCT user_id, movie_id, rated_at FROM ratings) GROUP BY 1"""
+
+LATE_RATING_REPORT_SQL = f"""
+SELECT {_DAY.format(c='received_at')} AS day, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 3600000000) AS late
+FROM (SELECT DISTINCT user_id, movie_id, rated_at, received_at FROM ratings) GROUP BY 1"""

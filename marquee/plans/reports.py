@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import release_year
 from marquee.functions.lists import decode_raw
+from marquee.functions.lists_sql import elements_sql as _el
 from marquee.functions.numbers import rating, runtime_minutes, whole_number
 from marquee.operators.unnest import list_elements
 
@@ -141,3 +142,62 @@ SAVED_REPORTS = {
     "keyword_count_report": (keyword_counts, "keywords"),
     "country_company_report": (country_company_counts, "movies"),
 }
+
+
+# The reports in DuckDB SQL over tables ``movies`` and ``movie_keywords``,
+# used to check the DataFrame plans.
+_YEAR = "split_part(release_date, '/', 1)"
+_REVENUE = "CASE WHEN regexp_full_match(revenue, '[0-9]+') THEN TRY_CAST(revenue AS BIGINT) END"
+_VOTE = "CASE WHEN regexp_full_match(vote_average, '[0-9.]+') THEN TRY_CAST(vote_average AS DOUBLE) END"
+_RUNTIME = "TRY_CAST(regexp_extract(runtime, '^([+-]?[0-9]+)(\\.0+)?$', 1) AS INTEGER)"
+
+GENRE_COUNTS_SQL = f"""
+SELECT e_name AS name, arg_max_null(e_id, (export_line, pos)) AS id, count(*) AS num
+FROM {_el('movies', 'genres', 'export_line')} WHERE e_name IS NOT NULL GROUP BY e_name"""
+
+YEARLY_COUNT_REVENUE_SQL = f"""
+SELECT year, count(*) AS num, CAST(sum(r) AS BIGINT) AS revenue
+FROM (SELECT {_YEAR} AS year, {_REVENUE} AS r FROM movies)
+WHERE year IS NOT NULL AND r IS NOT NULL GROUP BY year"""
+
+GENRE_YEAR_COUNTS_SQL = f"""
+SELECT e_name AS "type", year, count(*) AS num
+FROM {_el('(SELECT genres, ' + _YEAR + ' AS year FROM movies WHERE release_date IS NOT NULL)', 'genres', 'year')}
+GROUP BY e_name, year"""
+
+COUNTRY_COUNTS_SQL = f"""
+SELECT e_iso_3166_1 AS short, count(*) AS num
+FROM {_el('movies', 'production_countries', 'export_line')} GROUP BY e_iso_3166_1"""
+
+COUNTRY_COUNTS_NAMED_SQL = f"""
+SELECT e_iso_3166_1 AS short, arg_max_null(e_name, (export_line, pos)) AS name, count(*) AS num
+FROM {_el('movies', 'production_countries', 'export_line')} WHERE e_iso_3166_1 IS NOT NULL GROUP BY e_iso_3166_1"""
+
+GENRE_REVENUE_SQL = f"""
+SELECT e_name AS "type", CAST(sum(r) AS BIGINT) AS revenue
+FROM {_el('(SELECT genres, ' + _REVENUE + ' AS r FROM movies)', 'genres', 'r')} WHERE r IS NOT NULL GROUP BY e_name"""
+
+GENRE_AVG_VOTE_SQL = f"""
+SELECT e_name AS "type", avg(v) AS vote
+FROM {_el('(SELECT genres, ' + _VOTE + ' AS v FROM movies)', 'genres', 'v')} WHERE v IS NOT NULL GROUP BY e_name"""
+
+RUNTIME_REVENUE_SQL = f"""
+SELECT "time", revenue FROM (SELECT {_RUNTIME} AS "time", {_REVENUE} AS revenue FROM movies)
+WHERE "time" > 0 AND revenue IS NOT NULL"""
+
+RUNTIME_VOTE_SQL = f"""
+SELECT "time", vote FROM (SELECT {_RUNTIME} AS "time", {_VOTE} AS vote FROM movies)
+WHERE "time" > 0 AND vote IS NOT NULL"""
+
+KEYWORD_COUNTS_SQL = f"""
+SELECT e_name AS keyword, count(*) AS num FROM {_el('movie_keywords', 'keywords', 'id')} GROUP BY e_name"""
+
+_FIRSTS = f"""(
+  SELECT c.export_line, c.id, c.e_iso_3166_1 AS country_code, c.e_name AS country_name, m.e_name AS company_name
+  FROM (SELECT * FROM {_el('movies', 'production_countries', 'export_line, id')} WHERE pos = 0) c
+  JOIN (SELECT * FROM {_el('movies', 'production_companies', 'export_line')} WHERE pos = 0) m USING (export_line)
+)"""
+
+COUNTRY_COMPANY_COUNTS_SQL = f"""
+SELECT country_name AS country, company_name AS company, count(*) AS num FROM {_FIRSTS}
+GROUP BY country_name, company_name"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import release_year
 from marquee.functions.lists import decode_list, is_unusable
+from marquee.functions.lists_sql import decoded_sql, elements_sql
 from marquee.functions.numbers import (
     is_invalid_rating,
     is_invalid_runtime,
@@ -22,7 +23,7 @@ from marquee.functions.numbers import (
 )
 from marquee.operators.latest import latest_per_key
 from marquee.operators.unnest import list_elements
-from marquee.plans.reports import first_country_and_company
+from marquee.plans.reports import _FIRSTS, first_country_and_company
 
 MOVIE_LIST_COLUMNS = ["genres", "production_companies", "production_countries"]
 
@@ -120,3 +121,35 @@ def first_country_company(movies: DataFrame) -> DataFrame:
 def movie_latest_versions(movies: DataFrame) -> DataFrame:
     """One row per movie id: its row with the greatest export_line, unchanged."""
     return latest_per_key(movies, "id", "export_line", columns=movies.columns)
+
+
+# DuckDB SQL versions, used to check the DataFrame plans.
+_NUMERIC_CHECKS = [
+    ("revenue", "NOT regexp_full_match(revenue, '[0-9]+') OR TRY_CAST(revenue AS BIGINT) IS NULL"),
+    ("budget", "NOT regexp_full_match(budget, '[0-9]+') OR TRY_CAST(budget AS BIGINT) IS NULL"),
+    ("vote_count", "NOT regexp_full_match(vote_count, '[0-9]+') OR TRY_CAST(vote_count AS BIGINT) IS NULL"),
+    ("runtime", "TRY_CAST(regexp_extract(runtime, '^([+-]?[0-9]+)(\\.0+)?$', 1) AS INTEGER) IS NULL"),
+    ("vote_average", "NOT regexp_full_match(vote_average, '[0-9.]+') OR TRY_CAST(vote_average AS DOUBLE) IS NULL"),
+]
+
+NUMERIC_CELL_REJECTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT export_line, id, '{c}' AS column_name, {c} AS value FROM movies WHERE {c} IS NOT NULL AND ({bad})"
+    for c, bad in _NUMERIC_CHECKS
+)
+
+LIST_DECODE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(_cell) AS cells, count(_cell) - count(_arr) AS bad "
+    f"FROM {decoded_sql(t, c, 'export_line' if t == 'movies' else 'id')}"
+    for t, c in [("movies", "genres"), ("movies", "production_companies"), ("movies", "production_countries"),
+                 ("movie_keywords", "keywords")]
+)
+
+MOVIE_GENRE_ROWS_SQL = f"""
+SELECT export_line, id, CAST(pos AS INTEGER) AS pos, e_id AS genre_id, e_name AS genre_name
+FROM {elements_sql('movies', 'genres', 'export_line, id')}"""
+
+MOVIE_LATEST_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1"""
+
+FIRST_COUNTRY_COMPANY_SQL = "SELECT * FROM " + _FIRSTS

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.lists_sql import elements_sql
 from marquee.operators.latest import latest_per_key
 from marquee.operators.unnest import list_elements
 
@@ -69,3 +70,30 @@ def keyword_name_variants(keywords: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("e.name")).alias("variants"), F.count(F.lit(1)).alias("num")
     )
     return g.where(F.size("variants") >= 2)
+
+
+# DuckDB SQL versions, used to check the DataFrame plans.
+DUPLICATE_MOVIE_IDS_SQL = """
+SELECT id, count(*) AS lines, min(export_line) AS first_line, max(export_line) AS last_line,
+       count(DISTINCT (imdb_id, title, original_language, overview, genres, production_companies,
+                       production_countries, release_date, budget, revenue, runtime, vote_average,
+                       vote_count, status)) > 1 AS differs
+FROM movies GROUP BY id HAVING count(*) > 1"""
+
+MOVIES_WITHOUT_KEYWORDS_SQL = """
+SELECT id, arg_max_null(title, export_line) AS title FROM movies
+WHERE id NOT IN (SELECT id FROM movie_keywords) GROUP BY id"""
+
+KEYWORDS_WITHOUT_MOVIES_SQL = """
+SELECT id, count(*) AS "rows" FROM movie_keywords WHERE id NOT IN (SELECT id FROM movies) GROUP BY id"""
+
+GENRE_ID_CONFLICTS_SQL = f"""
+SELECT e_name AS name, list_sort(list_distinct(list(e_id) FILTER (WHERE e_id IS NOT NULL))) AS ids, count(*) AS num
+FROM {elements_sql('movies', 'genres', 'export_line')} WHERE e_name IS NOT NULL GROUP BY e_name
+HAVING count(DISTINCT e_id) >= 2"""
+
+COUNTRY_NAME_CONFLICTS_SQL = f"""
+SELECT e_iso_3166_1 AS short, list_sort(list_distinct(list(e_name) FILTER (WHERE e_name IS NOT NULL))) AS names,
+       count(*) AS num
+FROM {elements_sql('movies', 'production_countries', 'export_line')} WHERE e_iso_3166_1 IS NOT NULL
+GROUP BY e_iso_3166_1 HAVING count(DISTINCT e_name) >= 2"""
