@@ -40,7 +40,7 @@ def decode_raw(c: str | Column, kind: str) -> Column:
     Null for an unusable cell.
     """
     text = _col(c)
-    fixed = F.regexp_replace(text, _NONE_OUTSIDE_QUOTES, "$1null")
+    fixed = F.when(text.contains("None"), F.regexp_replace(text, _NONE_OUTSIDE_QUOTES, "$1null")).otherwise(text)
     parsed = F.from_json(fixed, LIST_TYPES[kind], {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     return F.when(text.rlike(_LOOKS_LIKE_LIST), parsed)
 

@@ -17,6 +17,7 @@ from marquee.functions.lists import decode_list, distinct_names
 from marquee.functions.lists_sql import elements_sql
 from marquee.functions.numbers import rating, runtime_minutes, whole_number
 from marquee.operators.latest import latest_per_key
+from marquee.operators.evaluate import select_once
 from marquee.operators.ranking import top_n_per_group
 from marquee.operators.unnest import list_elements
 from marquee.plans.reports import COUNTRY_COMPANY_COUNTS_SQL, country_company_counts
@@ -42,7 +43,7 @@ def genre_cooccurrence(movies: DataFrame) -> DataFrame:
     partial aggregate.
     """
     names = F.array_sort(distinct_names(decode_list("genres")))
-    rows = movies.select(names.alias("g")).where(F.size("g") >= 2)
+    rows = select_once(movies, names.alias("g")).where(F.size("g") >= 2)
     pairs = F.flatten(
         F.transform(
             "g",
@@ -76,7 +77,8 @@ def country_revenue(movies: DataFrame) -> DataFrame:
 
 def country_genre_counts(movies: DataFrame) -> DataFrame:
     """``(short, type, num)``: every (country element, genre element) pair of a row counts once."""
-    rows = movies.select(
+    rows = select_once(
+        movies,
         F.transform(decode_list("production_countries"), lambda c: c["iso_3166_1"]).alias("c"),
         F.transform(decode_list("genres"), lambda g: g["name"]).alias("g"),
     ).where((F.size("c") > 0) & (F.size("g") > 0))
@@ -195,7 +197,7 @@ def _movie_keyword_names(keywords: DataFrame) -> DataFrame:
 def _latest_genre_sets(movies: DataFrame) -> DataFrame:
     """``(id, types)``: distinct non-null genre names of each movie id's latest row."""
     latest = latest_movies(movies, ["genres"])
-    return latest.select("id", distinct_names(decode_list("genres")).alias("types"))
+    return select_once(latest, F.col("id"), distinct_names(decode_list("genres")).alias("types"))
 
 
 def genre_keyword_pairs(movies: DataFrame, keywords: DataFrame) -> DataFrame:

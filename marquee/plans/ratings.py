@@ -17,6 +17,7 @@ from marquee.functions.lists import decode_list, distinct_names
 from marquee.functions.lists_sql import elements_sql
 from marquee.functions.numbers import rating
 from marquee.operators.latest import latest_per_key
+from marquee.operators.evaluate import select_once
 from marquee.operators.ratings import current_ratings as _current
 from marquee.operators.ratings import rating_events
 
@@ -67,7 +68,7 @@ def genre_rating_mean(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     movie on both sides and the result equals the mean over individual ratings.
     """
     latest = latest_per_key(movies.select("id", "export_line", "genres"), "id", "export_line")
-    genres = latest.select(F.col("id").alias("movie_id"), distinct_names(decode_list("genres")).alias("types"))
+    genres = select_once(latest, F.col("id").alias("movie_id"), distinct_names(decode_list("genres")).alias("types"))
     joined = _movie_rating_sums(ratings).join(genres.where(F.size("types") > 0), "movie_id")
     per_type = joined.select(F.explode("types").alias("type"), "n", "s").groupBy("type").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s")

@@ -20,6 +20,7 @@ from marquee.functions.dates import release_year
 from marquee.functions.lists import decode_raw
 from marquee.functions.lists_sql import elements_sql as _el
 from marquee.functions.numbers import rating, runtime_minutes, whole_number
+from marquee.operators.evaluate import select_once
 from marquee.operators.unnest import list_elements
 
 def num():
@@ -115,8 +116,9 @@ def first_country_and_company(movies: DataFrame, keep: list[str] | tuple[str, ..
 
     Returns ``(*keep, c, m)`` with ``c`` the first country and ``m`` the first company.
     """
-    rows = movies.select(
-        *keep,
+    rows = select_once(
+        movies,
+        *[F.col(k) for k in keep],
         F.get(decode_raw("production_countries", "production_countries"), 0).alias("c"),
         F.get(decode_raw("production_companies", "production_companies"), 0).alias("m"),
     )
