@@ -33,6 +33,16 @@ def _last(value: str):
     return F.max_by(value, F.struct("export_line", "pos"))
 
 
+def _order_key():
+    """(export_line, pos) as one decimal(38,0) number, ordered the same way.
+
+    Positions are below 2**31, and any 64-bit export line times 2**31 stays
+    within 29 digits.  A numeric ordering key lets ``max_by`` with a numeric
+    value run as a hash aggregate instead of sorting every element.
+    """
+    return (F.col("export_line").cast("decimal(38,0)") * F.lit(2**31) + F.col("pos")).cast("decimal(38,0)")
+
+
 def genre_counts(movies: DataFrame) -> DataFrame:
     """``(name, id, num)``: occurrences of each genre name, with the id of its last element.
 
@@ -42,7 +52,7 @@ def genre_counts(movies: DataFrame) -> DataFrame:
     return (
         e.where(F.col("e.name").isNotNull())
         .groupBy(F.col("e.name").alias("name"))
-        .agg(_last("e.id").alias("id"), num())
+        .agg(F.max_by("e.id", _order_key()).alias("id"), num())
     )
 
 
