@@ -77,11 +77,15 @@ def genre_rating_mean(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def daily_rating_activity(ratings: DataFrame) -> DataFrame:
-    """``(day, events, users)`` per UTC day of ``rated_at``; copies count once."""
-    events = rating_events(ratings.select("user_id", "movie_id", "rated_at"))
-    return events.groupBy(utc_day("rated_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
+    """``(day, events, users)`` per UTC day of ``rated_at``; copies count once.
+
+    Events are first counted per (day, user) - copies collapse map-side in that
+    distinct count - and each (day, user) row is then one active user.
+    """
+    per_user = ratings.groupBy(utc_day("rated_at").alias("day"), "user_id").agg(
+        F.count_distinct("movie_id", "rated_at").alias("ev")
     )
+    return per_user.groupBy("day").agg(F.sum("ev").alias("events"), F.count(F.lit(1)).alias("users"))
 
 
 def late_rating_report(ratings: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
