@@ -466,3 +466,16 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     return models.movie_recommendations(movies(spark, data_dir), rating_feed(spark, data_dir))
+
+
+# Further rating-feed reports.
+
+
+def rating_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: rows received, redelivered copies, new events and re-ratings."""
+    return ratings.rating_feed_health(rating_feed(spark, data_dir))
+
+
+def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings and their mean per genre and year of rating."""
+    return ratings.genre_rating_trend(movies(spark, data_dir), rating_feed(spark, data_dir))

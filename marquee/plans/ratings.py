@@ -129,3 +129,76 @@ LATE_RATING_REPORT_SQL = f"""
 SELECT {_DAY.format(c='received_at')} AS day, count(*) AS events,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 3600000000) AS late
 FROM (SELECT DISTINCT user_id, movie_id, rated_at, received_at FROM ratings) GROUP BY 1"""
+
+
+def rating_feed_health(ratings: DataFrame) -> DataFrame:
+    """``(day, rows, copies, events, rerates)`` per UTC day of ``received_at``.
+
+    ``rows`` counts received rows; ``copies`` those that repeat an event
+    already delivered (same user, movie and rated_at, received earlier or in
+    the same row group); ``events`` the distinct events first received that
+    day; ``rerates`` the events among them that replace an earlier rating of
+    the same user and movie.  An event's first delivery is its earliest
+    ``received_at``.
+    """
+    first = ratings.groupBy("user_id", "movie_id", "rated_at").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n")
+    )
+    per_pair = first.groupBy("user_id", "movie_id").agg(F.min("rated_at").alias("first_rated"))
+    events = first.join(per_pair, ["user_id", "movie_id"]).select(
+        utc_day("received_at").alias("day"), "n", (F.col("rated_at") > F.col("first_rated")).alias("rerate")
+    )
+    per_day = events.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("rerate").alias("rerates"), F.sum("n").alias("first_rows")
+    )
+    received = ratings.groupBy(utc_day("received_at").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    out = received.join(per_day, "day", "left")
+    return out.select(
+        "day",
+        "rows",
+        (F.col("rows") - F.coalesce("events", F.lit(0))).alias("copies"),
+        F.coalesce("events", F.lit(0)).alias("events"),
+        F.coalesce("rerates", F.lit(0)).alias("rerates"),
+    )
+
+
+def genre_rating_trend(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(type, year, n, mean_rating)``: current ratings per genre and UTC year of rating.
+
+    Current ratings are summed per (movie, year) before joining the movies'
+    latest genre sets, so the join is one row per movie and year.
+    """
+    cur = _current(ratings, with_versions=False)
+    per_movie_year = cur.groupBy("movie_id", F.year(F.date_from_unix_date(
+        F.floor(F.unix_micros("rated_at") / MICROS_PER_DAY).cast("int"))).alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    latest = latest_per_key(movies.select("id", "export_line", "genres"), "id", "export_line")
+    genres = select_once(latest, F.col("id").alias("movie_id"), distinct_names(decode_list("genres")).alias("types"))
+    joined = per_movie_year.join(genres.where(F.size("types") > 0), "movie_id")
+    g = joined.select(F.explode("types").alias("type"), "year", "n", "s").groupBy("type", "year").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s")
+    )
+    return g.select("type", F.col("year").cast("int"), "n", (F.col("s") / F.col("n")).alias("mean_rating"))
+
+
+RATING_FEED_HEALTH_SQL = f"""
+WITH ev AS (
+  SELECT user_id, movie_id, rated_at, min(received_at) AS received_at, count(*) AS n FROM ratings GROUP BY 1, 2, 3),
+flagged AS (
+  SELECT *, rated_at > min(rated_at) OVER (PARTITION BY user_id, movie_id) AS rerate FROM ev),
+per_day AS (
+  SELECT {_DAY.format(c='received_at')} AS day, count(*) AS events, count(*) FILTER (WHERE rerate) AS rerates
+  FROM flagged GROUP BY 1),
+recv AS (SELECT {_DAY.format(c='received_at')} AS day, count(*) AS "rows" FROM ratings GROUP BY 1)
+SELECT r.day, r."rows", r."rows" - coalesce(p.events, 0) AS copies, coalesce(p.events, 0) AS events,
+       coalesce(p.rerates, 0) AS rerates
+FROM recv r LEFT JOIN per_day p USING (day)"""
+
+GENRE_RATING_TREND_SQL = f"""
+SELECT g."type", CAST(year(DATE '1970-01-01' + CAST(epoch_us(c.rated_at) // 86400000000 AS INTEGER)) AS INTEGER) AS year,
+       count(*) AS n, avg(c.rating) AS mean_rating
+FROM (SELECT DISTINCT id, e_name AS "type" FROM {elements_sql(
+    "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1)",
+    'genres', 'id')} WHERE e_name IS NOT NULL) g
+JOIN {_CURRENT} c ON c.movie_id = g.id GROUP BY 1, 2"""

@@ -66,6 +66,8 @@ CASES = {
     "genre_rating_mean": (ratings.GENRE_RATING_MEAN_SQL, ["type"]),
     "daily_rating_activity": (ratings.DAILY_RATING_ACTIVITY_SQL, ["day"]),
     "late_rating_report": (ratings.LATE_RATING_REPORT_SQL, ["day"]),
+    "rating_feed_health": (ratings.RATING_FEED_HEALTH_SQL, ["day"]),
+    "genre_rating_trend": (ratings.GENRE_RATING_TREND_SQL, ["type", "year"]),
 }
 
 
