@@ -25,3 +25,21 @@ def build_session(master: str | None = None, app_name: str = "marquee", conf: di
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Partition settings sized for ``input_bytes`` of Parquet input on ``cores`` executor cores.
+
+    Scans read about ``partition_bytes`` per task.  The shuffle starts with
+    enough partitions for each to hold about ``partition_bytes`` of the input
+    (at least two waves of tasks), and adaptive execution coalesces small
+    partitions and splits skewed ones at run time.
+    """
+    initial = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }

@@ -90,15 +90,29 @@ def streaming_movie_upsert(spark: SparkSession, stream: DataFrame, table: str, c
     return read_current(spark, table, ["id"], order="export_line").select(*columns)
 
 
-def streaming_rating_dedup(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = False) -> DataFrame:
+def streaming_rating_dedup(
+    spark: SparkSession,
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger_once: bool = False,
+    copy_horizon: str | None = None,
+) -> DataFrame:
     """Append each distinct rating event once to the Parquet table at ``table``.
 
-    Redelivered copies are dropped however late they arrive: the dedup state
-    keeps every event key (in RocksDB, spread over the shuffle partitions).
-    The file sink's commit log makes the output exactly-once across restarts.
+    By default redelivered copies are dropped however late they arrive: the
+    dedup state keeps every event key (in RocksDB, spread over the shuffle
+    partitions).  With ``copy_horizon`` (for example ``"7 days"``) the state
+    only covers copies received within that delay of the first delivery,
+    which bounds it by the feed's rate times the horizon.  The file sink's
+    commit log makes the output exactly-once across restarts.
     """
     _use_rocksdb(spark)
-    deduped = stream.dropDuplicates(["user_id", "movie_id", "rated_at"])
+    keys = ["user_id", "movie_id", "rated_at"]
+    if copy_horizon:
+        deduped = stream.withWatermark("received_at", copy_horizon).dropDuplicatesWithinWatermark(keys)
+    else:
+        deduped = stream.dropDuplicates(keys)
     writer = deduped.writeStream.format("parquet").option("path", table).outputMode("append")
     run_until_caught_up(writer, checkpoint, trigger_once)
     return spark.read.parquet(table)

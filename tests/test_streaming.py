@@ -94,3 +94,12 @@ def test_rating_streams_resume_after_stops(spark, sample, scratch_dir):
     hourly = _run_in_steps(lambda: streaming.streaming_hourly_movie_ratings(
         spark, stream(), feed, os.path.join(base, "h"), os.path.join(base, "hck"), trigger_once=True), 4)
     assert _rows(hourly) == _rows(hourly_ratings_batch(feed))
+
+
+def test_rating_dedup_with_bounded_state(spark, sample, scratch_dir):
+    feed = exports.ratings(spark, sample)
+    src = _split(feed, "received_at", 3, os.path.join(scratch_dir, "in"))
+    out = _run_in_steps(lambda: streaming.streaming_rating_dedup(
+        spark, _stream_of(spark, src, RATING_SCHEMA), os.path.join(scratch_dir, "d"), os.path.join(scratch_dir, "ck"),
+        trigger_once=True, copy_horizon="30 days"), 3)
+    assert _rows(out) == _rows(feed.dropDuplicates(["user_id", "movie_id", "rated_at"]))
