@@ -76,14 +76,28 @@ def country_company_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Staging and validation.
 
 
+def _saved(spark: SparkSession, data_dir: str, table: str) -> str:
+    from marquee.plans.runs import state_dir
+
+    return state_dir(spark, table, data_dir)
+
+
 def movie_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed movie table (decoded lists, validated numbers, year)."""
-    return staging.movie_staging(movies(spark, data_dir))
+    """Typed movie table (decoded lists, validated numbers, year), written as files and read back.
+
+    Unusable list cells per column are counted while writing and attached as
+    metadata of the ``genres`` column.
+    """
+    path = _saved(spark, data_dir, "movie_staging")
+    counts = staging.write_movie_staging(movies(spark, data_dir), path)
+    return spark.read.parquet(path).withMetadata("genres", {"unusable_cells": counts})
 
 
 def keyword_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed keyword table (movie id and decoded keyword list)."""
-    return staging.keyword_staging(keywords(spark, data_dir))
+    """Typed keyword table (movie id and decoded keyword list), written as files and read back."""
+    path = _saved(spark, data_dir, "keyword_staging")
+    staging.write_keyword_staging(keywords(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def list_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +106,10 @@ def list_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-null numeric movie cell that fails validation, with its raw text."""
-    return staging.numeric_cell_rejects(movies(spark, data_dir))
+    """Every non-null numeric movie cell that fails validation, with its raw text (quarantine table)."""
+    path = _saved(spark, data_dir, "numeric_cell_rejects")
+    staging.write_numeric_rejects(movies(spark, data_dir), path)
+    return spark.read.parquet(path).select("export_line", "id", "column_name", "value")
 
 
 def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +123,8 @@ def first_country_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest export row of each movie id."""
-    return staging.movie_latest_versions(movies(spark, data_dir))
+    """Latest export row of each movie id, upserted into the saved movies table keyed by id."""
+    return staging.upsert_movies_by_id(movies(spark, data_dir), _saved(spark, data_dir, "movies_by_id"))
 
 
 def duplicate_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +260,10 @@ def top_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.current_ratings(rating_feed(spark, data_dir))
+    """Current rating per user and movie, written as the current-rating table and read back."""
+    path = _saved(spark, data_dir, "current_ratings")
+    ratings.current_ratings(rating_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,44 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1"""
 
 FIRST_COUNTRY_COMPANY_SQL = "SELECT * FROM " + _FIRSTS
+
+
+def write_movie_staging(movies: DataFrame, path: str) -> dict:
+    """Write the typed movie table as Parquet at ``path``; return unusable-cell counts per list column.
+
+    The counts are observed while the table is written, so the export is
+    read once.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("movie_staging")
+    bad = [F.count_if(is_unusable(c)).alias(c) for c in MOVIE_LIST_COLUMNS]
+    movie_staging(movies.observe(obs, *bad)).write.mode("overwrite").parquet(path)
+    return {k: int(v) for k, v in obs.get.items()}
+
+
+def write_keyword_staging(keywords: DataFrame, path: str) -> None:
+    """Write the typed keyword table as Parquet at ``path``."""
+    keyword_staging(keywords).write.mode("overwrite").parquet(path)
+
+
+def write_numeric_rejects(movies: DataFrame, path: str) -> None:
+    """Write the numeric-cell quarantine table as Parquet at ``path``, partitioned by column name."""
+    numeric_cell_rejects(movies).write.mode("overwrite").partitionBy("column_name").parquet(path)
+
+
+def upsert_movies_by_id(movies: DataFrame, table_path: str) -> DataFrame:
+    """Upsert export rows into the movies table keyed by id; the greatest export_line wins.
+
+    The saved table (newest finished snapshot, if any) and the new rows are
+    combined and reduced to one row per id; ids missing from the new rows keep
+    their saved row.  Written as a new snapshot, so a stopped run leaves the
+    previous table intact.
+    """
+    from marquee.sources import snapshots
+
+    spark = movies.sparkSession
+    old = snapshots.read_latest(spark, table_path)
+    rows = movies if old is None else old.select(*movies.columns).unionByName(movies)
+    snapshots.write_snapshot(latest_per_key(rows, "id", "export_line", columns=movies.columns), table_path)
+    return snapshots.read_latest(spark, table_path)
