@@ -397,3 +397,15 @@ def company_components(movies):
         for nm in ms:
             out[(nm,)] = (root, len(ms))
     return out
+
+
+def keyword_name_variants(keywords):
+    variants, num = defaultdict(set), Counter()
+    for r in records(keywords):
+        for _, e in elements(r["keywords"], "keywords"):
+            if e["name"] is None:
+                continue
+            norm = e["name"].strip().lower()
+            variants[norm].add(e["name"])
+            num[norm] += 1
+    return {(k,): (sorted(v), num[k]) for k, v in variants.items() if len(v) >= 2}

@@ -34,5 +34,6 @@ def assert_same(actual: dict, expected: dict) -> None:
     extra = set(actual) - set(expected)
     assert not missing and not extra, f"missing {sorted(missing, key=str)[:5]} extra {sorted(extra, key=str)[:5]}"
     for k, v in expected.items():
-        got = actual[k]
+        got = tuple(list(x) if isinstance(x, tuple) else x for x in actual[k])
+        v = tuple(list(x) if isinstance(x, tuple) else x for x in v)
         assert len(got) == len(v) and all(_close(a, b) for a, b in zip(got, v)), f"{k}: {got} != {v}"

@@ -44,6 +44,7 @@ CASES = [
     ("genre_median_runtime", ["type"], lambda f: brute.genre_median_runtime(f["movies"])),
     ("genre_keyword_counts", ["type", "keyword"], lambda f: brute.genre_keyword_counts(f["movies"], f["movie_keywords"])),
     ("movie_rating_stats", ["movie_id"], lambda f: brute.movie_rating_stats(f["ratings"])),
+    ("keyword_name_variants", ["norm"], lambda f: brute.keyword_name_variants(f["movie_keywords"])),
 ]
 
 
