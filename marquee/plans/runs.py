@@ -38,16 +38,45 @@ def stage_exports(movies: DataFrame, keywords: DataFrame, staging_dir: str) -> t
     return m_obs.get, k_obs.get
 
 
+def parquet_report_writer(out_dir: str, run_id: str):
+    """Writer storing a report as partition ``run_id`` of ``<out_dir>/<table>`` (replaced on rerun)."""
+
+    def write(report: DataFrame, table: str) -> None:
+        write_run_partition(report, os.path.join(out_dir, table), run_id)
+
+    return write
+
+
+def jdbc_report_writer(url: str, properties: dict[str, str] | None = None, mode: str = "append",
+                       num_partitions: int | None = None):
+    """Writer appending each report to the database table of the same name over JDBC."""
+    from marquee.sources.sinks import append_jdbc
+
+    def write(report: DataFrame, table: str) -> None:
+        append_jdbc(report, url, table, properties, mode=mode, num_partitions=num_partitions)
+
+    return write
+
+
 def all_reports_run(
-    spark: SparkSession, movies: DataFrame, keywords: DataFrame, out_dir: str, run_id: str | None = None
+    spark: SparkSession,
+    movies: DataFrame,
+    keywords: DataFrame,
+    out_dir: str,
+    run_id: str | None = None,
+    only: list[str] | None = None,
+    writer=None,
 ) -> DataFrame:
-    """Build and save the ten reports; return ``(report, rows)`` with the rows written per table.
+    """Build and save the reports; return ``(report, rows)`` with the rows written per table.
 
-    Report ``X`` is written to ``<out_dir>/<table of X>`` as partition
-    ``run_id=<run_id>``.  Row counts come from observations taken during the
-    writes, so no report is computed twice.
+    By default report ``X`` is written to ``<out_dir>/<table of X>`` as
+    partition ``run_id=<run_id>``; pass ``writer`` (for example
+    :func:`jdbc_report_writer`) to write elsewhere, and ``only`` to run a
+    subset of the reports.  Row counts come from observations taken during
+    the writes, so no report is computed twice.
     """
     run_id = run_id or new_run_id()
+    write = writer or parquet_report_writer(out_dir, run_id)
     staging_dir = os.path.join(out_dir, "_staging", f"run_id={run_id}")
     m_counts, k_counts = stage_exports(movies, keywords, staging_dir)
     staged = {
@@ -56,10 +85,11 @@ def all_reports_run(
     }
     written = []
     for name, (fn, source) in reports.SAVED_REPORTS.items():
+        if only and name not in only:
+            continue
         table = REPORT_TABLES[name]
         obs = Observation(table)
-        report = fn(staged[source]).observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_run_partition(report, os.path.join(out_dir, table), run_id)
+        write(fn(staged[source]).observe(obs, F.count(F.lit(1)).alias("rows")), table)
         written.append((table, int(obs.get["rows"])))
     decode = {**m_counts, **k_counts}
     result = spark.createDataFrame(written, "report string, rows bigint")

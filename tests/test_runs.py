@@ -79,3 +79,21 @@ def test_movie_upsert_keeps_newest_line(spark, sample, scratch_dir):
     upsert_movies_by_id(newer, table)
     out = upsert_movies_by_id(older, table)
     assert _rows(out) == _rows(movie_latest_versions(movies))
+
+
+def test_all_reports_run_to_a_database(spark, sample, scratch_dir):
+    from marquee.sources.sinks import read_jdbc
+
+    movies, keywords = exports.movies(spark, sample), exports.keywords(spark, sample)
+    url = "jdbc:derby:memory:report_run;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    only = ["genre_count_report", "keyword_count_report", "runtime_vote_points"]
+    result = runs.all_reports_run(spark, movies, keywords, os.path.join(scratch_dir, "r"), only=only,
+                                  writer=runs.jdbc_report_writer(url, props))
+    written = {r.report: r.rows for r in result.collect()}
+    assert set(written) == {REPORT_TABLES[n] for n in only}
+    for name in only:
+        fn, source = reports.SAVED_REPORTS[name]
+        back = read_jdbc(spark, url, REPORT_TABLES[name], props)
+        assert back.count() == written[REPORT_TABLES[name]]
+        assert _rows(back) == _rows(fn(movies if source == "movies" else keywords))
