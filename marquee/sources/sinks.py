@@ -50,14 +50,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at ``spark.checkpoint.dir``.
+    """Point ``SparkContext.checkpoint`` at the cluster's shared checkpoint folder.
 
-    The setting names the shared folder of the cluster and is only read here;
-    callers that run without one (tests, local runs) must set it on the session.
+    The folder is read from ``spark.checkpoint.dir``.  Where the session does
+    not set it, a ``_checkpoints`` folder under the SQL warehouse folder (shared
+    storage on a cluster) is used instead; the session setting is not changed.
     """
-    location = spark.conf.get("spark.checkpoint.dir", None)
-    if not location:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+    location = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark, "_checkpoints")
     spark.sparkContext.setCheckpointDir(location)
     return location
 
