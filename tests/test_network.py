@@ -102,3 +102,15 @@ def test_approx_quartiles_ranks(spark, sample):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == q]
             assert ranks and min(abs(rk - target) for rk in ranks) <= math.ceil(0.01 * n)
+
+
+def test_approx_distinct_keywords_within_five_percent(spark, sample):
+    path, frames = sample
+    pairs = brute.genre_keyword_counts(frames["movies"], frames["movie_keywords"])
+    exact = {}
+    for (genre, keyword) in pairs:
+        exact.setdefault(genre, set()).add(keyword)
+    got = {r.type: r.keywords for r in approximate.approx_distinct_keywords_per_genre(
+        exports.movies(spark, path), exports.keywords(spark, path)).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[g] - len(k)) <= 0.05 * len(k) for g, k in exact.items())
