@@ -161,98 +161,122 @@ def keyword_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie-genre elements and total revenue per genre and release year, over rows with a valid revenue."""
     return catalogue.genre_year_revenue(movies(spark, data_dir))
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie rows listing each pair of different genres (genre_a before genre_b)."""
     return catalogue.genre_cooccurrence(movies(spark, data_dir))
 
 
 def company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every listed production company, not only the first."""
     return catalogue.company_counts(movies(spark, data_dir))
 
 
 def company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements and total revenue per production company; each listed company gets the movie's full revenue."""
     return catalogue.company_revenue(movies(spark, data_dir))
 
 
 def country_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-code x genre pairs per movie row, counted per (code, genre)."""
     return catalogue.country_genre_counts(movies(spark, data_dir))
 
 
 def country_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country elements per release year."""
     return catalogue.country_year_counts(movies(spark, data_dir))
 
 
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements and total revenue per production-country code; each listed country gets the full revenue."""
     return catalogue.country_revenue(movies(spark, data_dir))
 
 
 def genre_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, shortest and longest positive runtime per genre."""
     return catalogue.genre_runtime_stats(movies(spark, data_dir))
 
 
 def genre_median_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median of positive runtimes per genre."""
     return catalogue.genre_median_runtime(movies(spark, data_dir))
 
 
 def yearly_avg_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated movie rows and their mean rating per release year."""
     return catalogue.yearly_avg_vote(movies(spark, data_dir))
 
 
 def runtime_bucket_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total and mean revenue per ten-minute runtime bucket."""
     return catalogue.runtime_bucket_revenue(movies(spark, data_dir))
 
 
 def runtime_bucket_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per ten-minute runtime bucket."""
     return catalogue.runtime_bucket_vote(movies(spark, data_dir))
 
 
 def vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings in half-point bins."""
     return catalogue.vote_histogram(movies(spark, data_dir))
 
 
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie ids per original language of their latest export."""
     return catalogue.language_counts(movies(spark, data_dir))
 
 
 def top_revenue_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-revenue movies (latest exports) of each release year."""
     return catalogue.top_revenue_per_year(movies(spark, data_dir))
 
 
 def genre_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies carrying each (genre, keyword) pair, joining keyword lists to latest movie rows."""
     return catalogue.genre_keyword_counts(movies(spark, data_dir), keywords(spark, data_dir))
 
 
 def top_keywords_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent keywords of each genre."""
     return catalogue.top_keywords_per_genre(movies(spark, data_dir), keywords(spark, data_dir))
 
 
 def keyword_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies of each release year carrying each keyword."""
     return catalogue.keyword_year_trends(movies(spark, data_dir), keywords(spark, data_dir))
 
 
 def genre_share_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's share of the genre elements of its release year."""
     return catalogue.genre_share_per_year(movies(spark, data_dir))
 
 
 def yearly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of total revenue for four-digit release years."""
     return catalogue.yearly_revenue_growth(movies(spark, data_dir))
 
 
 def cumulative_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies released per four-digit year and the running total."""
     return catalogue.cumulative_movies_per_year(movies(spark, data_dir))
 
 
 def genre_weighted_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per genre weighted by vote count."""
     return catalogue.genre_weighted_vote(movies(spark, data_dir))
 
 
 def genre_return_on_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue over total budget per genre, where both are known and positive."""
     return catalogue.genre_return_on_budget(movies(spark, data_dir))
 
 
 def top_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each first-listed country, the ten companies most often listed first beside it."""
     return catalogue.top_companies_per_country(movies(spark, data_dir))
 
 
@@ -267,22 +291,27 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters, mean, lowest and highest current rating per movie."""
     return ratings.movie_rating_stats(rating_feed(spark, data_dir))
 
 
 def vote_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported vote average against twice the mean current user rating, per movie."""
     return ratings.vote_average_check(movies(spark, data_dir), rating_feed(spark, data_dir))
 
 
 def genre_rating_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current user rating per genre of the rated movies."""
     return ratings.genre_rating_mean(movies(spark, data_dir), rating_feed(spark, data_dir))
 
 
 def daily_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating events and active users per UTC day of rating."""
     return ratings.daily_rating_activity(rating_feed(spark, data_dir))
 
 
 def late_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating events per arrival day and how many arrived over an hour late."""
     return ratings.late_rating_report(rating_feed(spark, data_dir))
 
 
@@ -328,24 +357,28 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keywords_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keywords per genre (HyperLogLog, 1% standard error)."""
     from marquee.plans import approximate
 
     return approximate.approx_distinct_keywords_per_genre(movies(spark, data_dir), keywords(spark, data_dir))
 
 
 def approx_revenue_quartiles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue quartiles per genre, as observed values."""
     from marquee.plans import approximate
 
     return approximate.approx_revenue_quartiles_per_genre(movies(spark, data_dir))
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent keywords estimated in one pass with mergeable summaries."""
     from marquee.plans import approximate
 
     return approximate.approx_top_keywords(keywords(spark, data_dir))
 
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog, 1% standard error)."""
     from marquee.plans import approximate
 
     return approximate.approx_raters_per_movie(rating_feed(spark, data_dir))
@@ -364,6 +397,7 @@ def company_collaboration_components(spark: SparkSession, data_dir: str) -> Data
 
 
 def similar_movies_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's ten most similar movies by keyword-set Jaccard, exactly."""
     from marquee.plans import network
     from marquee.sources.sinks import ensure_checkpoint_dir
 
@@ -372,6 +406,7 @@ def similar_movies_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie pairs with keyword Jaccard of at least 0.6, found with banded MinHash and verified."""
     from marquee.plans import network
     from marquee.sources.sinks import ensure_checkpoint_dir
 
@@ -452,12 +487,14 @@ def streaming_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def revenue_runtime_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of revenue against runtime over movies that earned revenue."""
     from marquee.plans import models
 
     return models.revenue_runtime_regression(movies(spark, data_dir))
 
 
 def genre_runtime_vote_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of runtime and rating per genre."""
     from marquee.plans import models
 
     return models.genre_runtime_vote_correlation(movies(spark, data_dir))
@@ -473,6 +510,7 @@ def vote_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_from_overview_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres predicted from overview text for movies whose genre list is empty or unusable."""
     from marquee.plans import models
 
     return models.genre_from_overview_classifier(movies(spark, data_dir))
