@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +67,16 @@ def all_reports_run(
     run_id: str | None = None,
     only: list[str] | None = None,
     writer=None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Build and save the reports; return ``(report, rows)`` with the rows written per table.
 
     By default report ``X`` is written to ``<out_dir>/<table of X>`` as
     partition ``run_id=<run_id>``; pass ``writer`` (for example
     :func:`jdbc_report_writer`) to write elsewhere, and ``only`` to run a
-    subset of the reports.  Row counts come from observations taken during
-    the writes, so no report is computed twice.
+    subset of the reports.  Up to ``parallel_jobs`` reports are written at
+    the same time.  Row counts come from observations taken during the
+    writes, so no report is computed twice.
     """
     run_id = run_id or new_run_id()
     write = writer or parquet_report_writer(out_dir, run_id)
@@ -83,14 +86,18 @@ def all_reports_run(
         "movies": spark.read.parquet(os.path.join(staging_dir, "movies")),
         "keywords": spark.read.parquet(os.path.join(staging_dir, "movie_keywords")),
     }
-    written = []
-    for name, (fn, source) in reports.SAVED_REPORTS.items():
-        if only and name not in only:
-            continue
+    def build_and_write(name: str) -> tuple[str, int]:
+        fn, source = reports.SAVED_REPORTS[name]
         table = REPORT_TABLES[name]
         obs = Observation(table)
         write(fn(staged[source]).observe(obs, F.count(F.lit(1)).alias("rows")), table)
-        written.append((table, int(obs.get["rows"])))
+        return table, int(obs.get["rows"])
+
+    # The reports are independent Spark jobs; submitting them from a few
+    # threads lets the scheduler run them side by side.
+    chosen = [n for n in reports.SAVED_REPORTS if not only or n in only]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(chosen)))) as pool:
+        written = list(pool.map(build_and_write, chosen))
     decode = {**m_counts, **k_counts}
     result = spark.createDataFrame(written, "report string, rows bigint")
     return result.withMetadata("report", {"run_id": run_id, "decode_counts": {k: int(v) for k, v in decode.items()}})
