@@ -99,3 +99,14 @@ def test_last_label_ignores_partitioning(spark):
     for parts in (1, 7, 13):
         shuffled = df.repartition(parts, F.rand(seed=parts))
         assert reports.genre_counts(shuffled).first().id == 199
+
+
+def test_revenue_sum_overflow_is_an_error(spark):
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame(
+        [(1, 1, "1995/1/1", "9223372036854775807"), (2, 2, "1995/2/2", "1")],
+        "export_line long, id long, release_date string, revenue string",
+    )
+    with pytest.raises((PySparkException, Exception), match="(?i)overflow"):
+        reports.yearly_count_revenue(df).collect()
