@@ -191,9 +191,15 @@ def dataset_key(data_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
 
 
+# Layout version of saved tables and streaming checkpoints.  Streaming state
+# can only be resumed by the plan that wrote it, so a change of a stateful
+# plan moves its folders to a new version instead of resuming old state.
+STATE_LAYOUT = "v1"
+
+
 def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder for a job's saved tables under the shared checkpoint folder."""
-    return shared_dir(spark, "marquee", job, dataset_key(data_dir))
+    return shared_dir(spark, "marquee", STATE_LAYOUT, job, dataset_key(data_dir))
 
 
 DEFAULT_VIEW_SQL = """
