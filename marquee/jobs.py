@@ -536,3 +536,8 @@ def rating_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings and their mean per genre and year of rating."""
     return ratings.genre_rating_trend(movies(spark, data_dir), rating_feed(spark, data_dir))
+
+
+def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: current ratings, mean rating and the genre they rated most."""
+    return ratings.user_rating_profile(movies(spark, data_dir), rating_feed(spark, data_dir))

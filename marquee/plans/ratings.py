@@ -17,6 +17,7 @@ from marquee.functions.lists import decode_list, distinct_names
 from marquee.functions.lists_sql import elements_sql
 from marquee.functions.numbers import rating
 from marquee.operators.latest import latest_per_key
+from marquee.operators.ranking import top_n_per_group
 from marquee.operators.evaluate import select_once
 from marquee.operators.ratings import current_ratings as _current
 from marquee.operators.ratings import rating_events
@@ -202,3 +203,40 @@ FROM (SELECT DISTINCT id, e_name AS "type" FROM {elements_sql(
     "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1)",
     'genres', 'id')} WHERE e_name IS NOT NULL) g
 JOIN {_CURRENT} c ON c.movie_id = g.id GROUP BY 1, 2"""
+
+
+def user_rating_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(user_id, ratings, mean_rating, top_genre, top_genre_ratings)`` per user with a current rating.
+
+    ``top_genre`` is the genre (of the rated movies' latest exports) the user
+    rated most often, ties broken by name; null when none of the user's movies
+    has a usable genre.  Ratings are joined to one row of genres per movie, and
+    the join to the most-rated movie is split by adaptive skew handling.
+    """
+    cur = _current(ratings, with_versions=False)
+    per_user = cur.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    latest = latest_per_key(movies.select("id", "export_line", "genres"), "id", "export_line")
+    genres = select_once(latest, F.col("id").alias("movie_id"), distinct_names(decode_list("genres")).alias("types"))
+    user_genre = (
+        cur.select("user_id", "movie_id")
+        .join(genres.where(F.size("types") > 0), "movie_id")
+        .select("user_id", F.explode("types").alias("genre"))
+        .groupBy("user_id", "genre")
+        .agg(F.count(F.lit(1)).alias("top_genre_ratings"))
+    )
+    top = top_n_per_group(user_genre, ["user_id"], [F.col("top_genre_ratings").desc(), F.col("genre").asc()], 1)
+    best = top.select("user_id", F.col("genre").alias("top_genre"), "top_genre_ratings")
+    return per_user.join(best, "user_id", "left")
+
+
+USER_RATING_PROFILE_SQL = f"""
+WITH cur AS {_CURRENT},
+g AS (SELECT DISTINCT id, e_name AS genre FROM {elements_sql(
+    "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_line DESC) AS rn FROM movies) WHERE rn = 1)",
+    'genres', 'id')} WHERE e_name IS NOT NULL),
+ug AS (SELECT c.user_id, g.genre, count(*) AS k FROM cur c JOIN g ON g.id = c.movie_id GROUP BY 1, 2),
+best AS (SELECT user_id, genre, k FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY k DESC, genre) AS rn FROM ug) WHERE rn = 1)
+SELECT u.user_id, u.ratings, u.mean_rating, b.genre AS top_genre, b.k AS top_genre_ratings
+FROM (SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating FROM cur GROUP BY 1) u
+LEFT JOIN best b USING (user_id)"""

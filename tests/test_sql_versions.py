@@ -68,6 +68,7 @@ CASES = {
     "late_rating_report": (ratings.LATE_RATING_REPORT_SQL, ["day"]),
     "rating_feed_health": (ratings.RATING_FEED_HEALTH_SQL, ["day"]),
     "genre_rating_trend": (ratings.GENRE_RATING_TREND_SQL, ["type", "year"]),
+    "user_rating_profile": (ratings.USER_RATING_PROFILE_SQL, ["user_id"]),
 }
 
 
