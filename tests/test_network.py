@@ -9,7 +9,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from marquee.operators.similarity import keyword_sets, similar_pairs_lsh, top_similar
+from marquee.operators.similarity import keyword_postings, similar_pairs_lsh, top_similar
 from marquee.plans import approximate, network
 from marquee.sources import exports
 from marquee.sources.sinks import ensure_checkpoint_dir
@@ -29,15 +29,15 @@ def sample(data_root):
 @pytest.mark.parametrize("hot_threshold", [3, 500])
 def test_top_similar_matches_brute_force(spark, sample, hot_threshold):
     path, frames = sample
-    sets = keyword_sets(exports.keywords(spark, path))
-    actual = keyed(top_similar(sets, n=10, hot_threshold=hot_threshold), ["id", "rank"])
+    postings = keyword_postings(exports.keywords(spark, path))
+    actual = keyed(top_similar(postings, n=10, hot_threshold=hot_threshold), ["id", "rank"])
     assert_same(actual, brute.top_similar(frames["movie_keywords"]))
 
 
 def test_lsh_pairs_are_exact_and_recall_is_high(spark, sample):
     path, frames = sample
-    sets = keyword_sets(exports.keywords(spark, path))
-    got = {(r.id_a, r.id_b): r.jaccard for r in similar_pairs_lsh(sets, threshold=0.3).collect()}
+    postings = keyword_postings(exports.keywords(spark, path))
+    got = {(r.id_a, r.id_b): r.jaccard for r in similar_pairs_lsh(postings, threshold=0.3).collect()}
     truth = brute.similar_pairs(frames["movie_keywords"], 0.3)
     assert set(got) <= set(truth)
     assert all(math.isclose(got[k], truth[k]) for k in got)
