@@ -114,3 +114,28 @@ def test_approx_distinct_keywords_within_five_percent(spark, sample):
         exports.movies(spark, path), exports.keywords(spark, path)).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[g] - len(k)) <= 0.05 * len(k) for g, k in exact.items())
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_prefix_filter_pairs_are_exact_and_complete(spark, sample, threshold):
+    from marquee.operators.similarity import similar_pairs_prefix_filter
+
+    path, frames = sample
+    postings = keyword_postings(exports.keywords(spark, path))
+    got = {(r.id_a, r.id_b): r.jaccard for r in similar_pairs_prefix_filter(postings, threshold).collect()}
+    truth = brute.similar_pairs(frames["movie_keywords"], threshold)
+    assert set(got) == set(truth)
+    assert all(math.isclose(got[k], truth[k]) for k in got)
+
+
+def test_prefix_filter_on_made_up_sets(spark):
+    from marquee.operators.similarity import similar_pairs_prefix_filter
+
+    # Made-up keyword sets: a very common keyword, identical sets and a size mismatch.
+    sets = {1: {"hot"}, 2: {"hot"}, 3: {"hot", "a"}, 4: {"hot", "b"}, 5: {"a", "b", "c"}, 6: {"a", "b", "c", "d"},
+            7: {"a", "b", "c", "d", "e", "f", "g", "h"}}
+    rows = [(i, k) for i, ks in sets.items() for k in ks]
+    postings = spark.createDataFrame(rows, "id long, kw string")
+    got = {(r.id_a, r.id_b) for r in similar_pairs_prefix_filter(postings, 0.5).collect()}
+    want = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.5}
+    assert got == want
