@@ -275,6 +275,11 @@ def genre_return_on_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.genre_return_on_budget(movies(spark, data_dir))
 
 
+def company_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total revenue per first-listed production company and release year."""
+    return catalogue.company_year_revenue(movies(spark, data_dir))
+
+
 def top_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each first-listed country, the ten companies most often listed first beside it."""
     return catalogue.top_companies_per_country(movies(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import is_numeric_year, release_year
-from marquee.functions.lists import decode_list, distinct_names
+from marquee.functions.lists import decode_list, decode_raw, distinct_names
 from marquee.functions.lists_sql import elements_sql
 from marquee.functions.numbers import rating, runtime_minutes, whole_number
 from marquee.operators.latest import latest_per_key
@@ -436,3 +436,23 @@ TOP_COMPANIES_PER_COUNTRY_SQL = f"""
 SELECT country, CAST(rank AS INTEGER) AS rank, company, num FROM (
   SELECT *, row_number() OVER (PARTITION BY country ORDER BY num DESC, company NULLS LAST) AS rank
   FROM ({COUNTRY_COMPANY_COUNTS_SQL})) WHERE rank <= 10"""
+
+
+def company_year_revenue(movies: DataFrame) -> DataFrame:
+    """``(company, year, num, revenue)``: rows and total revenue per first-listed company and release year.
+
+    Over rows with a release date, a valid revenue and a non-null object at
+    position 0 of a usable company list; the company name may be null.
+    """
+    first = F.get(decode_raw("production_companies", "production_companies"), 0)
+    rows = select_once(
+        movies, first.alias("m"), release_year("release_date").alias("year"), whole_number("revenue").alias("r")
+    ).where(F.col("m").isNotNull() & F.col("year").isNotNull() & F.col("r").isNotNull())
+    return rows.groupBy(F.col("m.name").alias("company"), "year").agg(_count(), F.sum("r").alias("revenue"))
+
+
+COMPANY_YEAR_REVENUE_SQL = f"""
+SELECT c.e_name AS company, m.year, count(*) AS num, CAST(sum(m.r) AS BIGINT) AS revenue
+FROM (SELECT * FROM {elements_sql('movies', 'production_companies', 'export_line')} WHERE pos = 0) c
+JOIN (SELECT export_line, {_YEAR} AS year, {_REV} AS r FROM movies) m USING (export_line)
+WHERE m.year IS NOT NULL AND m.r IS NOT NULL GROUP BY 1, 2"""

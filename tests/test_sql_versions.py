@@ -69,6 +69,7 @@ CASES = {
     "rating_feed_health": (ratings.RATING_FEED_HEALTH_SQL, ["day"]),
     "genre_rating_trend": (ratings.GENRE_RATING_TREND_SQL, ["type", "year"]),
     "user_rating_profile": (ratings.USER_RATING_PROFILE_SQL, ["user_id"]),
+    "company_year_revenue": (catalogue.COMPANY_YEAR_REVENUE_SQL, ["company", "year"]),
 }
 
 
