@@ -8,7 +8,8 @@ inside whole-stage code generation:
 1. ``None`` tokens outside quoted strings are rewritten to ``null``.
 2. The text must start with ``[`` or ``{`` and end with ``]`` or ``}``.
 3. ``from_json`` parses it with single quotes allowed.  A bare object becomes a
-   one-element list, a field of the wrong type becomes null, and any text that
+   one-element list, a field of the wrong type becomes null (text fields are
+   read as ``variant`` so that a number in a name is caught), and any text that
    is not a complete list (truncated, unquoted keys, trailing comma, plain
    words, empty text) becomes null: the cell is *unusable*.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schemas import LIST_TYPES
 
@@ -34,15 +36,36 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parse_type(list_type: T.ArrayType) -> T.ArrayType:
+    """The list type with text fields read as ``variant``, so their JSON type stays visible."""
+    fields = [
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+        for f in list_type.elementType.fields
+    ]
+    return T.ArrayType(T.StructType(fields))
+
+
 def decode_raw(c: str | Column, kind: str) -> Column:
     """Decoded list of ``kind`` (a key of ``LIST_TYPES``), null elements kept.
 
-    Null for an unusable cell.
+    Null for an unusable cell.  A text field holding a JSON number, boolean,
+    list or object is null, like a number field holding text.
     """
     text = _col(c)
     fixed = F.when(text.contains("None"), F.regexp_replace(text, _NONE_OUTSIDE_QUOTES, "$1null")).otherwise(text)
-    parsed = F.from_json(fixed, LIST_TYPES[kind], {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return F.when(text.rlike(_LOOKS_LIKE_LIST), parsed)
+    list_type = LIST_TYPES[kind]
+    parsed = F.from_json(fixed, _parse_type(list_type), {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+
+    def typed(e: Column) -> Column:
+        values = []
+        for f in list_type.elementType.fields:
+            v = e[f.name]
+            if isinstance(f.dataType, T.StringType):
+                v = F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+            values.append(v.alias(f.name))
+        return F.when(e.isNotNull(), F.struct(*values))
+
+    return F.when(text.rlike(_LOOKS_LIKE_LIST), F.transform(parsed, typed))
 
 
 def decode_list(c: str | Column, kind: str | None = None) -> Column:

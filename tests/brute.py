@@ -27,7 +27,8 @@ def decode(cell, fields):
     text = cell.strip()
     if not text or text[0] not in "[{" or text[-1] not in "]}":
         return None
-    if _TRAILING_COMMA.search(_strip_strings(text)):
+    bare = _strip_strings(text)
+    if _TRAILING_COMMA.search(bare) or re.search(r"\b(True|False)\b", bare):
         return None
     value = None
     try:

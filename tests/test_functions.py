@@ -29,6 +29,9 @@ CELLS = [
     ("None", "unusable"),
     ("", "unusable"),
     ("[1, 2]", "unusable"),
+    ("[{'id': 1, 'name': 3}, {'id': 2, 'name': true}, {'id': 3, 'name': ['x']}]", [(1, None), (2, None), (3, None)]),
+    ("[{'id': 1, 'name': True}]", "unusable"),
+    ('[{"id": 4, "name": {"first": "x"}}, {"id": 5.5, "name": "y"}]', [(4, None), (None, "y")]),
 ]
 
 
