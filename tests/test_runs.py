@@ -97,3 +97,25 @@ def test_all_reports_run_to_a_database(spark, sample, scratch_dir):
         back = read_jdbc(spark, url, REPORT_TABLES[name], props)
         assert back.count() == written[REPORT_TABLES[name]]
         assert _rows(back) == _rows(fn(movies if source == "movies" else keywords))
+
+
+def test_failed_report_leaves_no_partial_table(spark, sample, scratch_dir, monkeypatch):
+    movies, keywords = exports.movies(spark, sample), exports.keywords(spark, sample)
+    out_dir = os.path.join(scratch_dir, "reports")
+
+    def failing(m):
+        # Fails inside the tasks, after the job has started writing.
+        return m.select(F.when(F.col("export_line") > 0, F.raise_error(F.lit("report failed"))).alias("x"))
+
+    monkeypatch.setitem(reports.SAVED_REPORTS, "genre_vote_report", (failing, "movies"))
+    with pytest.raises(Exception, match="report failed"):
+        runs.all_reports_run(spark, movies, keywords, out_dir, run_id="bad")
+    failed_table = os.path.join(out_dir, REPORT_TABLES["genre_vote_report"])
+    assert not os.path.exists(os.path.join(failed_table, "run_id=bad"))
+    for name, (fn, source) in reports.SAVED_REPORTS.items():
+        if name == "genre_vote_report":
+            continue
+        path = os.path.join(out_dir, REPORT_TABLES[name], "run_id=bad")
+        if os.path.exists(path):
+            saved = runs.read_report(spark, out_dir, REPORT_TABLES[name], "bad").drop("run_id")
+            assert _rows(saved) == _rows(fn(movies if source == "movies" else keywords))
