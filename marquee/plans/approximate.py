@@ -1,8 +1,14 @@
 """Approximate aggregates with stated error bounds.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, whose sketches merge map-side so a hot key is
-  never gathered in one task;
+* distinct counts use HyperLogLog++ (``approx_count_distinct``, 1% relative
+  standard deviation) for large groups, whose sketches merge map-side so a hot
+  key is never gathered in one task.  HyperLogLog can miss a value or two in
+  a small group (two values landing in one register), which is a large
+  relative error there, so groups estimated below ``EXACT_BELOW`` are
+  counted exactly;
+* raters per movie are counted exactly through distinct (movie, user) pairs:
+  most movies have few raters, and deduplicated pairs are smaller than one
+  dense sketch per movie and partition;
 * quartiles use Spark's ``percentile_approx`` with accuracy 10,000 (rank error
   at most n/10,000), always returning observed values;
 * the top keywords come from a one-pass mergeable frequent-item sketch.
@@ -19,13 +25,38 @@ from marquee.operators.unnest import list_elements
 from marquee.plans.catalogue import genre_keyword_pairs
 
 HLL_RSD = 0.01
+# Groups estimated below this many distinct values are counted exactly.
+EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_count(df: DataFrame, group: str, value: str, out: str, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """``(group, out)``: distinct non-null ``value`` per ``group``; HyperLogLog for large groups, exact for small.
+
+    Large groups are within a few standard errors (1% each) of the truth;
+    groups estimated below ``exact_below`` are counted exactly from distinct
+    (group, value) pairs of those groups only.
+    """
+    est = df.groupBy(group).agg(F.approx_count_distinct(value, HLL_RSD).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(group)
+    exact = (
+        df.join(small, group, "left_semi")
+        .where(F.col(value).isNotNull())
+        .select(group, value)
+        .distinct()
+        .groupBy(group)
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    joined = est.join(exact, group, "left")
+    small_group = F.col("_est") < exact_below
+    return joined.select(
+        group, F.when(small_group, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est")).cast("bigint").alias(out)
+    )
+
+
 def approx_distinct_keywords_per_genre(movies: DataFrame, keywords: DataFrame) -> DataFrame:
-    """``(type, keywords)``: estimated distinct keyword names over each genre's movies."""
-    pairs = genre_keyword_pairs(movies, keywords)
-    return pairs.groupBy("type").agg(F.approx_count_distinct("keyword", HLL_RSD).alias("keywords"))
+    """``(type, keywords)``: distinct keyword names over each genre's movies, estimated for large genres."""
+    return distinct_count(genre_keyword_pairs(movies, keywords), "type", "keyword", "keywords")
 
 
 def approx_revenue_quartiles_per_genre(movies: DataFrame) -> DataFrame:
@@ -49,5 +80,11 @@ def approx_top_keywords(keywords: DataFrame, n: int = 100, k: int = 4000) -> Dat
 
 
 def approx_raters_per_movie(ratings: DataFrame) -> DataFrame:
-    """``(movie_id, raters)``: estimated distinct users per movie."""
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", HLL_RSD).alias("raters"))
+    """``(movie_id, raters)``: distinct users per movie.
+
+    Counted exactly: (movie, user) pairs are deduplicated map-side and
+    shuffled on the pair, so the most-rated movie is spread over many tasks,
+    and the per-movie counts are then combined from partial counts.
+    """
+    pairs = ratings.select("movie_id", "user_id").distinct()
+    return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
