@@ -2,10 +2,16 @@
 
     python -m marquee JOB DATA_DIR [--show N] [--out PATH] [--checkpoint-dir DIR] [--master URL]
     python -m marquee reports-to-database DATA_DIR --jdbc-url URL [--jdbc-property KEY=VALUE ...]
+    python -m marquee sql DATA_DIR --sql "SELECT ... FROM genre_counts ..." [--show N]
 
 ``--out`` writes the result as Parquet; ``--show`` prints the first rows.
 ``reports-to-database`` builds the ten saved reports from one read of each
-export and appends each to the database table of its name.
+export and appends each to the database table of its name.  ``sql`` registers
+the exports (``movies``, ``movie_keywords``, ``ratings``) and the reports
+(``genre_counts``, ``yearly_counts``, ``genre_year_counts``, ``country_counts``,
+``country_counts_named``, ``genre_revenue``, ``genre_votes``,
+``runtime_revenue``, ``runtime_votes``, ``keyword_counts``,
+``country_company_counts``) as views and runs the given query.
 """
 
 from __future__ import annotations
@@ -38,7 +44,7 @@ def reports_to_database(spark, data_dir: str, url: str, properties: dict[str, st
 def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="marquee", description="Run a movie-catalogue job.")
-    parser.add_argument("job", choices=sorted(registry) + ["reports-to-database"])
+    parser.add_argument("job", choices=sorted(registry) + ["reports-to-database", "sql"])
     parser.add_argument("data_dir", help="folder holding movies.parquet, movie_keywords.parquet, ratings.parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--out", help="write the result as Parquet to this path")
@@ -47,10 +53,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--jdbc-url", help="database URL for reports-to-database")
     parser.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
                         help="JDBC connection property, e.g. driver=..., user=...")
+    parser.add_argument("--sql", help="query for the sql command")
     args = parser.parse_args(argv)
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(args.master, app_name=f"marquee-{args.job}", conf=conf)
-    if args.job == "reports-to-database":
+    if args.job == "sql":
+        if not args.sql:
+            parser.error("sql needs --sql")
+        from marquee.plans.runs import sql_over_views
+        from marquee.sources.exports import keywords, movies, ratings
+
+        result = sql_over_views(spark, movies(spark, args.data_dir), keywords(spark, args.data_dir), args.sql,
+                                ratings=ratings(spark, args.data_dir))
+    elif args.job == "reports-to-database":
         if not args.jdbc_url:
             parser.error("reports-to-database needs --jdbc-url")
         props = dict(p.split("=", 1) for p in args.jdbc_property)
