@@ -26,8 +26,11 @@ def sample(data_root):
 
 
 @pytest.mark.parametrize("hot_threshold", [3, 500])
-def test_top_similar_matches_brute_force(spark, sample, hot_threshold):
-    path, frames = sample
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_similar_matches_brute_force(spark, data_root, folder, hot_threshold):
+    path = os.path.join(data_root, folder)
+    frames = {"movie_keywords": pd.read_parquet(os.path.join(path, "movie_keywords.parquet"))}
+    frames["movie_keywords"].replace({float("nan"): None}, inplace=True)
     postings = keyword_postings(exports.keywords(spark, path))
     actual = keyed(top_similar(postings, n=10, hot_threshold=hot_threshold), ["id", "rank"])
     assert_same(actual, brute.top_similar(frames["movie_keywords"]))
