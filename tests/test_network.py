@@ -46,8 +46,11 @@ def test_lsh_pairs_are_exact_and_recall_is_high(spark, sample):
     assert len(got) >= 0.9 * len(truth)
 
 
-def test_company_components(spark, sample):
-    path, frames = sample
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_company_components(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    frames = {"movies": pd.read_parquet(os.path.join(path, "movies.parquet"))}
+    frames["movies"].replace({float("nan"): None}, inplace=True)
     ensure_checkpoint_dir(spark)
     actual = keyed(network.company_collaboration_components(exports.movies(spark, path)), ["company"])
     assert_same(actual, brute.company_components(frames["movies"]))
@@ -119,10 +122,13 @@ def test_approx_distinct_keywords_within_five_percent(spark, sample):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6])
-def test_prefix_filter_pairs_are_exact_and_complete(spark, sample, threshold):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_prefix_filter_pairs_are_exact_and_complete(spark, data_root, folder, threshold):
     from marquee.operators.similarity import similar_pairs_prefix_filter
 
-    path, frames = sample
+    path = os.path.join(data_root, folder)
+    frames = {"movie_keywords": pd.read_parquet(os.path.join(path, "movie_keywords.parquet"))}
+    frames["movie_keywords"].replace({float("nan"): None}, inplace=True)
     postings = keyword_postings(exports.keywords(spark, path))
     got = {(r.id_a, r.id_b): r.jaccard for r in similar_pairs_prefix_filter(postings, threshold).collect()}
     truth = brute.similar_pairs(frames["movie_keywords"], threshold)
