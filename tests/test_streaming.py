@@ -33,9 +33,9 @@ def _stream_of(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
 
 
-@pytest.fixture(scope="module")
-def sample(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def _run_in_steps(run, parts):
