@@ -14,9 +14,9 @@ from marquee.schemas import REPORT_TABLES
 from marquee.sources import exports, snapshots
 
 
-@pytest.fixture(scope="module")
-def sample(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def _rows(df):
@@ -85,7 +85,8 @@ def test_all_reports_run_to_a_database(spark, sample, scratch_dir):
     from marquee.sources.sinks import read_jdbc
 
     movies, keywords = exports.movies(spark, sample), exports.keywords(spark, sample)
-    url = "jdbc:derby:memory:report_run;create=true"
+    # A database of its own per run: appends to a table accumulate by design.
+    url = f"jdbc:derby:memory:{os.path.basename(scratch_dir).replace('-', '_')};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     only = ["genre_count_report", "keyword_count_report", "runtime_vote_points"]
     result = runs.all_reports_run(spark, movies, keywords, os.path.join(scratch_dir, "r"), only=only,
