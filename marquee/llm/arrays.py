@@ -109,3 +109,35 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``key`` and ``id``, those whose key several ids have, once each, with the key's ``first`` id.
+
+    Works through keys with any number of rows and holds one batch at a time.
+    Further columns pass along; the first row of a key gets its own id as ``first``.
+    """
+    last: pa.RecordBatch | None = None  # the first row of the key at hand, until another id joins it
+    key = first = latest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column("key").to_numpy(zero_copy_only=False)
+        ids = batch.column("id").to_numpy(zero_copy_only=False)
+        new_key = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
+        new_id = new_key | np.concatenate([[ids[0] != latest], ids[1:] != ids[:-1]])
+        begins = np.flatnonzero(new_key)
+        group = np.cumsum(new_key) - 1
+        firsts = np.where(group >= 0, ids[begins[np.maximum(group, 0)]] if len(begins) else 0, first if first is not None else 0)
+        joined = np.flatnonzero(new_id & ~new_key)
+        heads = np.unique(group[joined])
+        rows = np.sort(np.concatenate([joined, begins[heads[heads >= 0]]])).astype(np.int64)
+        if last is not None and len(heads) and heads[0] == -1:
+            yield last.append_column("first", last.column("id"))
+            last = None
+        if len(rows):
+            yield batch.take(pa.array(rows)).append_column("first", pa.array(firsts[rows], batch.column("id").type))
+        if len(begins):
+            first = ids[begins[-1]]
+            last = None if len(heads) and heads[-1] == len(begins) - 1 else batch.slice(int(begins[-1]), 1)
+        key, latest = keys[-1], ids[-1]

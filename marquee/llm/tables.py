@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.sources.exports import load
 
-__all__ = ["load", "saved", "shared_path"]
+__all__ = ["load", "rows_of", "saved", "shared_path"]
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
@@ -28,3 +29,9 @@ def saved(df: DataFrame, name: str = "table") -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_of(docs: DataFrame, ids: DataFrame, column: str = "doc_id", most_broadcast: int = 1_000_000) -> DataFrame:
+    """Rows of ``docs`` whose id is in the distinct ``ids``, saved; up to ``most_broadcast`` ids go to every task."""
+    small = ids.limit(most_broadcast + 1).count() <= most_broadcast
+    return saved(docs.join(F.broadcast(ids) if small else ids, column, "left_semi"), "rows")
