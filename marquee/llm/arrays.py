@@ -112,10 +112,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by ``key`` and ``id``, those whose key several ids have, once each, with the key's ``first`` id.
+    """Of rows sorted by ``key`` and ``id``, those whose key several ids have, once each.
 
-    Works through keys with any number of rows and holds one batch at a time.
-    Further columns pass along; the first row of a key gets its own id as ``first``.
+    Adds the key's ``first`` id and the id ``before``; a key's first row gets its own id as both.
+    Further columns pass along.  Works through keys with any number of rows and holds one batch at a time.
     """
     last: pa.RecordBatch | None = None  # the first row of the key at hand, until another id joins it
     key = first = latest = None
@@ -133,10 +133,13 @@ def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads = np.unique(group[joined])
         rows = np.sort(np.concatenate([joined, begins[heads[heads >= 0]]])).astype(np.int64)
         if last is not None and len(heads) and heads[0] == -1:
-            yield last.append_column("first", last.column("id"))
+            yield last.append_column("first", last.column("id")).append_column("before", last.column("id"))
             last = None
         if len(rows):
-            yield batch.take(pa.array(rows)).append_column("first", pa.array(firsts[rows], batch.column("id").type))
+            previous = np.concatenate([[ids[0] if latest is None else latest], ids[:-1]])
+            before = np.where(new_key[rows], ids[rows], previous[rows])
+            kept = batch.take(pa.array(rows))
+            yield kept.append_column("first", pa.array(firsts[rows])).append_column("before", pa.array(before))
         if len(begins):
             first = ids[begins[-1]]
             last = None if len(heads) and heads[-1] == len(begins) - 1 else batch.slice(int(begins[-1]), 1)

@@ -122,7 +122,7 @@ def _shared_keys(docs: DataFrame, shingle: int, bands: Bands) -> DataFrame:
 
     keyed = docs.select("text").mapInArrow(rows, "key long, id long")
     return keyed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
-        arrays.shared_runs, "key long, id long, first long"
+        arrays.shared_runs, "key long, id long, first long, before long"
     )
 
 
