@@ -1,7 +1,7 @@
 """Words, hashes and shingles of whole batches of texts as numpy arrays.
 
 Texts arrive in tasks as Arrow batches.  The functions here work on the UTF-8
-bytes of many texts at once, in slices of a few megabytes, so that memory stays
+bytes of many texts at once, in slices of about a megabyte, so that memory stays
 bounded by one slice (or by one text, where a text is longer).
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTES = np.arange(256)
 #: Bytes that part words: white space only, or (``LETTERS``) all but ASCII digits, letters and non-ASCII characters.

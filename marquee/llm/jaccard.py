@@ -76,7 +76,7 @@ class Bands:
             segments, near = self.segments[band]
             if not segments or band > own and len(elements) * 100 // self.percent < self.lows[band]:
                 continue
-            edges = np.arange(1, segments, dtype=np.uint64) * np.uint64(2**64 // segments)
+            edges = np.array([s * 2**64 // segments for s in range(1, segments)], np.uint64)
             cut = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
             salt = arrays.mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
             sums = total[cut[1:]] - total[cut[:-1]]
@@ -143,13 +143,42 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return saved(joined.select("u", "v", "a", "b").mapInArrow(rows, "u long, v long"), "links")
 
 
+def _candidates(left: DataFrame, right: DataFrame, apart: str, percent: int, tried: DataFrame) -> DataFrame:
+    """Pairs ``u`` > ``v`` of nodes with a common key that may still be linked, by their sizes and parities, and weren't tried.
+
+    The parity of two sets differs in at most as many buckets as the sets have elements apart.
+    """
+    a, b = left.alias("a"), right.alias("b")
+    differ = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(4)), F.lit(0))
+    return (
+        a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and ({apart})"))
+        .where(differ <= most_difference(F.col("a.n") + F.col("b.n"), percent))
+        .where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+        .select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v")).distinct()
+        .join(tried, ["u", "v"], "left_anti")
+    )
+
+
+def _unjoined(placed: DataFrame, member: DataFrame) -> DataFrame:
+    """Rows of the keys whose nodes are in several components; ``main`` is the one with most of the key's nodes."""
+    placed = placed.join(member, "node")
+    groups = placed.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")
+    )
+    return saved(placed.join(groups.where("groups > 1").drop("groups"), "key"), "unjoined")
+
+
 def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     Documents link when their sets share at least ``percent`` of their union;
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Null and
-    empty texts link with nothing.  Equal sets count as one, and links are looked
-    for until every pair that shares a key is linked, joined by others, or refuted.
+    empty texts link with nothing.  Equal sets count as one.
+
+    Large groups are joined through few comparisons: each set with the one it
+    shares most keys with, then one pair for each two components that meet in a
+    key, while that joins any.  At last every pair that shares a key and is
+    still apart is compared, so no link between components is lost.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -158,42 +187,39 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
     size = prints.agg(F.count("*").alias("documents"), F.max("n").alias("largest")).first()
     bands = Bands(percent, size["documents"], size["largest"] or 1)
     same = ["n", "set", "check"]
-    classes = saved(
-        prints.where("n > 0").groupBy(*same, "p0", "p1", "p2", "p3").agg(F.min("doc_id").alias("node")), "classes"
-    )
+    parities = ["p0", "p1", "p2", "p3"]
+    classes = saved(prints.where("n > 0").groupBy(*same, *parities).agg(F.min("doc_id").alias("node")), "classes")
     keys = saved(_shared_keys(docs, shingle, bands), "keys")
 
-    # Compare every set with the first one that has the same key.
     nodes = classes.select(F.col("set").alias("id"), "node", "n")
     stars = (
-        keys.where("id <> first").select("id", "first").distinct()
-        .join(nodes.toDF("id", "u", "n"), "id").join(nodes.toDF("first", "v", "m"), "first")
-        .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("u", "v")
+        keys.where("id <> first").groupBy("id", "first").count()
+        .join(nodes.toDF("id", "a", "n"), "id").join(nodes.toDF("first", "b", "m"), "first")
+        .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+        .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     )
     tried = saved(stars, "pairs")
     links = _verified(tried, docs, shingle, percent)
-
-    # Where the sets of a key are not all joined yet, compare those apart from the largest group with all others.
-    member = connected_components(classes.select("node"), links)
-    placed = keys.select("key", "id").join(
-        classes.select(F.col("set").alias("id"), "node", "n", "p0", "p1", "p2", "p3"), "id"
-    ).join(member, "node").drop("id")
-    groups = placed.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")
-    )
-    apart = saved(placed.join(groups.where("groups > 1"), "key"), "apart")
-    a, b = apart.where("component <> main").alias("a"), apart.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(4)), F.lit(0))
-    rest = (
-        a.join(b, F.expr("a.key = b.key and a.component <> b.component and (b.component = b.main or a.node < b.node)"))
-        .where(differ <= most_difference(F.col("a.n") + F.col("b.n"), percent))
-        .where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-        .select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v")).distinct()
-        .join(tried.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")), ["u", "v"], "left_anti")
+    placed = saved(
+        keys.select("key", "id").join(classes.select(F.col("set").alias("id"), "node", "n", *parities), "id").drop("id"), "placed"
     )
-    rest = saved(rest, "pairs")
+    while True:
+        member = connected_components(classes.select("node"), links)
+        apart = _unjoined(placed, member)
+        heads = apart.groupBy("key", "component", "main").agg(F.min_by(F.struct("node", "n", *parities), "node").alias("head"))
+        heads = heads.select("key", "component", "main", "head.*")
+        pairs = saved(_candidates(heads, heads, "b.component = b.main", percent, tried), "pairs")
+        found = _verified(pairs, docs, shingle, percent)
+        tried = tried.unionByName(pairs)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+    others = apart.where("component <> main")
+    rest = saved(_candidates(others, apart, "b.component = b.main or a.node < b.node", percent, tried), "pairs")
     if not rest.isEmpty():
-        member = connected_components(classes.select("node"), links.unionByName(_verified(rest, docs, shingle, percent)))
+        links = links.unionByName(_verified(rest, docs, shingle, percent))
+        member = connected_components(classes.select("node"), links)
 
     # Null-safe: documents without shingles are in no class.
     component = classes.join(member, "node").select(*same, "component")
