@@ -30,7 +30,7 @@ _powers: dict[int, np.ndarray] = {}
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n-1, modulo 2**64."""
     key = int(base)
-    if len(_powers.get(key, ())) < n:
+    if key not in _powers or len(_powers[key]) < n:
         steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[key] = np.multiply.accumulate(steps)

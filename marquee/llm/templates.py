@@ -147,6 +147,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
+    # At most 200 hosts hold 0.5 % of all pages each; their pages, and copies of their template, go to many tasks.
+    sizes = hosted.groupBy("host").count()
+    least = sizes.agg(F.sum("count")).first()[0] or 0
+    large = F.col("host").isin([r.host for r in sizes.where(F.col("count") * 200 > least).select("host").collect()])
+    parts = F.when(large, F.sequence(F.lit(0), F.lit(63))).otherwise(F.array(F.lit(0)))
+    templates = host_templates(hosted).withColumn("part", F.explode(parts))
+    hosted = hosted.withColumn("part", F.when(large, F.pmod(F.xxhash64("page_id"), F.lit(64)).cast("int")).otherwise(0))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             template = [set(t or ()) for t in batch.column("template").to_pylist()]
@@ -155,7 +163,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, names=["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(host_templates(hosted), "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return hosted.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template").mapInArrow(
         rows, f"page_id {kind}, url string, text string, n_chars long"
     )
 
