@@ -7,7 +7,7 @@ inside whole-stage code generation:
 
 1. ``None`` tokens outside quoted strings are rewritten to ``null``.
 2. The text must start with ``[`` or ``{`` and end with ``]`` or ``}``.
-3. ``from_json`` parses it with single quotes allowed.  A bare object becomes a
+3. ``from_json`` parses it with single quotes allowed; text after the list makes it unusable.  A bare object becomes a
    one-element list, a field of the wrong type becomes null (text fields are
    read as ``variant`` so that a number in a name is caught), and any text that
    is not a complete list (truncated, unquoted keys, trailing comma, plain
@@ -28,8 +28,12 @@ from marquee.schemas import LIST_TYPES
 # Matches, from the end of the previous match, any run of unquoted characters
 # and whole quoted strings followed by a bare None token; quoted text is
 # consumed whole, so a None inside a name is never touched.
-_NONE_OUTSIDE_QUOTES = r"""\G((?:[^'"]|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")*?)\bNone\b"""
+# Possessive repeats keep the matcher's stack flat, whatever the length of the cell.
+_NONE_OUTSIDE_QUOTES = (
+    r"""\G((?:[^'"N]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|N(?!one\b)|(?<=\w)N)*+)None\b"""
+)
 _LOOKS_LIKE_LIST = r"(?s)\A\s*[\[{].*[\]}]\s*\z"
+_BARE_OBJECT = r"\A\s*\{"
 
 
 def _col(c: str | Column) -> Column:
@@ -54,7 +58,14 @@ def decode_raw(c: str | Column, kind: str) -> Column:
     text = _col(c)
     fixed = F.when(text.contains("None"), F.regexp_replace(text, _NONE_OUTSIDE_QUOTES, "$1null")).otherwise(text)
     list_type = LIST_TYPES[kind]
-    parsed = F.from_json(fixed, _parse_type(list_type), {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    # The cell is read as the only element of a list within an object that ends with a mark, so that text after it shows.
+    bare = text.rlike(_BARE_OBJECT)
+    whole = F.concat(F.when(bare, '{"v": [[').otherwise('{"v": ['), fixed, F.when(bare, ']], "end": 1}').otherwise('], "end": 1}'))
+    schema = T.StructType([T.StructField("v", T.ArrayType(_parse_type(list_type))), T.StructField("end", T.IntegerType())])
+    read = F.from_json(whole, schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    cell = F.get(read["v"], F.lit(0))
+    alone = (read["end"] == 1) & (F.size(read["v"]) == 1) & (~bare | (F.size(cell) == 1))
+    parsed = F.when(alone, cell)
 
     def typed(e: Column) -> Column:
         values = []

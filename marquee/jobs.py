@@ -9,33 +9,47 @@ for the job that saves all reports).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import catalogue, ratings, reports, staging, validation
 from marquee.sources.exports import keywords, movies
 from marquee.sources.exports import ratings as rating_feed
+from marquee.sources.sinks import new_run_id
+
+# Saved reports: each job adds its rows to the report's table and returns them.
+
 
-# Saved reports.
+def _save_report(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append ``report`` over its export to its table, as a run of its own, and return that run's rows."""
+    from marquee.plans import runs
+
+    name, source = next((n, source) for n, (fn, source) in reports.SAVED_REPORTS.items() if fn is report)
+    rows = report((movies if source == "movies" else keywords)(spark, data_dir))
+    out_dir, run_id = runs.state_dir(spark, "reports", data_dir), new_run_id()
+    runs.parquet_report_writer(out_dir, run_id)(rows, runs.REPORT_TABLES[name])
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/{runs.REPORT_TABLES[name]}/run_id={run_id}")
 
 
 def genre_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre name counts with the last id seen for each name (table movies_type_num)."""
-    return reports.genre_counts(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.genre_counts)
 
 
 def yearly_count_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies and total revenue per release year (table movies_years_num)."""
-    return reports.yearly_count_revenue(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.yearly_count_revenue)
 
 
 def genre_year_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre occurrences per genre and release year (table movies_type_time_num)."""
-    return reports.genre_year_counts(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.genre_year_counts)
 
 
 def country_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production-country code occurrences (table movies_area_num)."""
-    return reports.country_counts(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.country_counts)
 
 
 def country_counts_named(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,32 +59,32 @@ def country_counts_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue per genre, each genre getting its movie's full revenue (table movies_type_revenue)."""
-    return reports.genre_revenue(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.genre_revenue)
 
 
 def genre_vote_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean rating per genre (table movies_type_vote)."""
-    return reports.genre_avg_vote(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.genre_avg_vote)
 
 
 def runtime_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """(runtime, revenue) points for plotting (table movies_time_revenue)."""
-    return reports.runtime_revenue(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.runtime_revenue)
 
 
 def runtime_vote_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """(runtime, rating) points for plotting (table movies_time_vote)."""
-    return reports.runtime_vote(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.runtime_vote)
 
 
 def keyword_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword phrase occurrences across the keyword export (table movies_keywords)."""
-    return reports.keyword_counts(keywords(spark, data_dir))
+    return _save_report(spark, data_dir, reports.keyword_counts)
 
 
 def country_company_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per first-listed country name and company name (table movies_country_company)."""
-    return reports.country_company_counts(movies(spark, data_dir))
+    return _save_report(spark, data_dir, reports.country_company_counts)
 
 
 # Staging and validation.
@@ -79,7 +93,7 @@ def country_company_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved(spark: SparkSession, data_dir: str, table: str) -> str:
     from marquee.plans.runs import state_dir
 
-    return state_dir(spark, table, data_dir)
+    return f"{state_dir(spark, table, data_dir)}/{new_run_id()}"
 
 
 def movie_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +123,9 @@ def numeric_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null numeric movie cell that fails validation, with its raw text (quarantine table)."""
     path = _saved(spark, data_dir, "numeric_cell_rejects")
     staging.write_numeric_rejects(movies(spark, data_dir), path)
-    return spark.read.parquet(path).select("export_line", "id", "column_name", "value")
+    return spark.read.schema("export_line long, id long, value string, column_name string").parquet(path).select(
+        "export_line", "id", "column_name", "value"
+    )
 
 
 def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +378,7 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keywords_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct keywords per genre (HyperLogLog, 1% standard error)."""
+    """Distinct keywords per genre."""
     from marquee.plans import approximate
 
     return approximate.approx_distinct_keywords_per_genre(movies(spark, data_dir), keywords(spark, data_dir))
@@ -376,14 +392,14 @@ def approx_revenue_quartiles_per_genre(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most frequent keywords estimated in one pass with mergeable summaries."""
+    """The hundred most frequent keywords estimated in one pass."""
     from marquee.plans import approximate
 
     return approximate.approx_top_keywords(keywords(spark, data_dir))
 
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog, 1% standard error)."""
+    """Distinct raters per movie."""
     from marquee.plans import approximate
 
     return approximate.approx_raters_per_movie(rating_feed(spark, data_dir))
@@ -411,7 +427,7 @@ def similar_movies_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movie pairs with keyword Jaccard of at least 0.6, found with banded MinHash and verified."""
+    """Movie pairs with keyword Jaccard of at least 0.6, found with a prefix-filtered join."""
     from marquee.plans import network
     from marquee.sources.sinks import ensure_checkpoint_dir
 

@@ -35,14 +35,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` with ``component`` the smallest node of the node's component.
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``u`` and ``v``.
     Requires a checkpoint folder set on the SparkContext.
     """
     e = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         # One job: is any edge in only one of the two rounds?
         diff = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
@@ -50,8 +50,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every non-root node has one edge to its component's smallest node.
     parent = e.groupBy("u").agg(F.min("v").alias("root"))
     labelled = nodes.join(parent, nodes["node"] == parent["u"], "left")

@@ -1,17 +1,10 @@
-"""Approximate aggregates with stated error bounds.
+"""Aggregates that may be approximate, each with its error bound.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``, 1% relative
-  standard deviation) for large groups, whose sketches merge map-side so a hot
-  key is never gathered in one task.  HyperLogLog can miss a value or two in
-  a small group (two values landing in one register), which is a large
-  relative error there, so groups estimated below ``EXACT_BELOW`` are
-  counted exactly;
-* raters per movie are counted exactly through distinct (movie, user) pairs:
-  most movies have few raters, and deduplicated pairs are smaller than one
-  dense sketch per movie and partition;
-* quartiles use Spark's ``percentile_approx`` with accuracy 10,000 (rank error
-  at most n/10,000), always returning observed values;
-* the top keywords come from a one-pass mergeable frequent-item sketch.
+* distinct keywords per genre and raters per movie are counted exactly: distinct
+  pairs are removed map-side and spread over tasks by the whole pair;
+* quartiles come from KLL sketches of whole numbers, which merge map-side and
+  return observed values;
+* the top keywords come from Spark's frequent-items sketch.
 """
 
 from __future__ import annotations
@@ -20,62 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import whole_number
-from marquee.operators.sketches import frequent_items
 from marquee.operators.unnest import list_elements
 from marquee.plans.catalogue import genre_keyword_pairs
 
-HLL_RSD = 0.01
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 1000
-QUANTILE_ACCURACY = 10_000
-
-
-def distinct_count(df: DataFrame, group: str, value: str, out: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """``(group, out)``: distinct non-null ``value`` per ``group``; HyperLogLog for large groups, exact for small.
-
-    Large groups are within a few standard errors (1% each) of the truth;
-    groups estimated below ``exact_below`` are counted exactly from distinct
-    (group, value) pairs of those groups only.
-    """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, HLL_RSD).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .where(F.col(value).isNotNull())
-        .select(group, value)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = est.join(exact, group, "left")
-    small_group = F.col("_est") < exact_below
-    return joined.select(
-        group, F.when(small_group, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est")).cast("bigint").alias(out)
-    )
+# Size of the quantile sketches: a rank error of about 0.06 %.
+QUANTILE_K = 4096
 
 
 def approx_distinct_keywords_per_genre(movies: DataFrame, keywords: DataFrame) -> DataFrame:
-    """``(type, keywords)``: distinct keyword names over each genre's movies, estimated for large genres."""
-    return distinct_count(genre_keyword_pairs(movies, keywords), "type", "keyword", "keywords")
+    """``(type, keywords)``: distinct keyword names over each genre's movies."""
+    pairs = genre_keyword_pairs(movies, keywords).select("type", "keyword").distinct()
+    return pairs.groupBy("type").agg(F.count("keyword").alias("keywords"))
 
 
 def approx_revenue_quartiles_per_genre(movies: DataFrame) -> DataFrame:
     """``(type, num, q1, q2, q3)``: approximate quartiles of positive revenue per genre element."""
     rows = movies.select("genres", whole_number("revenue").alias("r")).where(F.col("r") > 0)
     e = list_elements(rows, "genres", keep=["r"])
-    q = F.percentile_approx("r", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    g = e.groupBy(F.col("e.name").alias("type")).agg(F.count(F.lit(1)).alias("num"), q.alias("q"))
-    return g.select("type", "num", *[F.col("q")[i].alias(f"q{i + 1}") for i in range(3)])
+    g = e.groupBy(F.col("e.name").alias("type")).agg(
+        F.count(F.lit(1)).alias("num"), F.expr(f"kll_sketch_agg_bigint(r, {QUANTILE_K})").alias("sketch")
+    )
+    quartiles = [F.expr(f"kll_sketch_get_quantile_bigint(sketch, {i / 4}D)").alias(f"q{i}") for i in (1, 2, 3)]
+    return g.select("type", "num", *quartiles)
 
 
-def approx_top_keywords(keywords: DataFrame, n: int = 100, k: int = 4000) -> DataFrame:
+def approx_top_keywords(keywords: DataFrame, n: int = 100, tracked: int = 100_000) -> DataFrame:
     """``(keyword, est)``: the ``n`` most frequent keyword names, estimated in one pass.
 
-    With ``k`` counters per partition each estimate is at most ``T/(k+1)``
-    below the true count (``T`` = keyword elements), 0.025% of ``T`` by default.
+    Counts are exact while there are fewer than three quarters of ``tracked``
+    different keywords; beyond, each is off by at most ``3.5 / tracked`` of all.
     """
-    names = list_elements(keywords, "keywords").select(F.col("e.name").alias("keyword"))
-    est = frequent_items(names, "keyword", k).withColumnRenamed("item", "keyword")
+    names = list_elements(keywords, "keywords").select(F.col("e.name").alias("keyword")).where("keyword is not null")
+    top = names.agg(F.expr(f"approx_top_k(keyword, {10 * n}, {tracked})").alias("top"))
+    est = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("keyword"), F.col("t.count").alias("est"))
     return est.orderBy(F.col("est").desc(), F.col("keyword").asc()).limit(n)
 
 

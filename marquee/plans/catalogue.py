@@ -250,10 +250,9 @@ def yearly_revenue_growth(movies: DataFrame) -> DataFrame:
     )
     per_year = rows.groupBy("year").agg(F.sum("r").alias("revenue"))
     prev = per_year.select(
-        F.lpad((F.col("year").cast("int") + 1).cast("string"), 4, "0").alias("year"),
-        F.col("revenue").alias("prev_revenue"),
+        (F.col("year").cast("int") + 1).alias("next_year"), F.col("revenue").alias("prev_revenue")
     )
-    out = per_year.join(prev, "year", "left")
+    out = per_year.join(prev, F.col("year").cast("int") == F.col("next_year"), "left")
     growth = F.when(F.col("prev_revenue") != 0, F.col("revenue") / F.col("prev_revenue") - 1)
     return out.select("year", "revenue", "prev_revenue", growth.alias("growth"))
 

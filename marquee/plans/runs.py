@@ -194,7 +194,7 @@ def dataset_key(data_dir: str) -> str:
 # Layout version of saved tables and streaming checkpoints.  Streaming state
 # can only be resumed by the plan that wrote it, so a change of a stateful
 # plan moves its folders to a new version instead of resuming old state.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -26,12 +26,21 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "movies")
+    """The movie export: ``movies.csv`` where the folder holds one, else the Parquet table."""
+    raw = os.path.join(data_dir, "movies.csv")
+    return read_movies_csv(spark, raw) if _exists(spark, raw) else load(spark, data_dir, "movies")
 
 
 def keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "movie_keywords")
+    """The keyword export: ``movie_keywords.csv`` where the folder holds one, else the Parquet table."""
+    raw = os.path.join(data_dir, "movie_keywords.csv")
+    return read_keywords_csv(spark, raw) if _exists(spark, raw) else load(spark, data_dir, "movie_keywords")
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +54,8 @@ def read_movies_csv(spark: SparkSession, path: str, escape: str = '"') -> DataFr
     columns and any column order are accepted; missing export columns become
     null.  Without an ``export_line`` column, the position in the file is used
     (file order within one file; supply ``export_line`` for multi-file exports).
-    Multi-line CSV cannot be split, so stage large exports to Parquet once with
-    :func:`stage_movies` and run reports on the staged copy.
+    Multi-line CSV cannot be split, so save large exports as Parquet once and
+    run reports on that copy.
     """
     raw = (
         spark.read.option("header", True)

@@ -53,9 +53,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.checkpoint`` at the cluster's shared checkpoint folder.
 
     The folder is read from ``spark.checkpoint.dir``.  Where the session does
-    not set it, a ``_checkpoints`` folder under the SQL warehouse folder (shared
-    storage on a cluster) is used instead; the session setting is not changed.
+    not set it, a folder already set on the SparkContext stays, or else a
+    ``_checkpoints`` folder under the SQL warehouse folder (shared storage on a
+    cluster) is used.
     """
+    present = spark.sparkContext.getCheckpointDir()
+    if present and not spark.conf.get("spark.checkpoint.dir", None):
+        return present
     location = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark, "_checkpoints")
     spark.sparkContext.setCheckpointDir(location)
     return location

@@ -64,14 +64,16 @@ def _keyed_update_job(spark: SparkSession, agg: DataFrame, table: str, checkpoin
 
 def streaming_genre_counts(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = False) -> DataFrame:
     """Keep genre counts current in the keyed table at ``table``; return the current table."""
-    _keyed_update_job(spark, genre_counts_stream(stream), table, checkpoint, trigger_once)
-    return read_current(spark, table, ["name"]).select("name", "id", "num")
+    counts = genre_counts_stream(stream)
+    _keyed_update_job(spark, counts, table, checkpoint, trigger_once)
+    return read_current(spark, table, ["name"], counts.schema).select("name", "id", "num")
 
 
 def streaming_keyword_counts(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = False) -> DataFrame:
     """Keep keyword counts current in the keyed table at ``table``; return the current table."""
-    _keyed_update_job(spark, keyword_counts_stream(stream), table, checkpoint, trigger_once)
-    return read_current(spark, table, ["keyword"]).select("keyword", "num")
+    counts = keyword_counts_stream(stream)
+    _keyed_update_job(spark, counts, table, checkpoint, trigger_once)
+    return read_current(spark, table, ["keyword"], counts.schema).select("keyword", "num")
 
 
 def streaming_movie_upsert(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = False) -> DataFrame:
@@ -87,7 +89,7 @@ def streaming_movie_upsert(spark: SparkSession, stream: DataFrame, table: str, c
 
     writer = stream.writeStream.foreachBatch(upsert)
     run_until_caught_up(writer, checkpoint, trigger_once)
-    return read_current(spark, table, ["id"], order="export_line").select(*columns)
+    return read_current(spark, table, ["id"], stream.schema, order="export_line").select(*columns)
 
 
 def streaming_rating_dedup(
@@ -140,15 +142,15 @@ def streaming_hourly_movie_ratings(
     """Rating events per movie and UTC hour of ``rated_at``, accepting events up to an hour late.
 
     An event counts when its ``received_at`` is before the end of its window
-    plus one hour.  The stream uses a one-hour watermark on ``rated_at`` and
-    append mode, so each window is written once, after it closes.  When the
+    plus one hour, so up to two hours after ``rated_at``.  The stream uses a
+    watermark of two hours on ``rated_at`` and append mode, so each window is written once, after it closes.  When the
     input is caught up, windows the watermark has not yet closed are computed
     from ``source`` (the same input as a batch, read only from those hours) so
     the returned table covers everything processed so far.
     """
     _use_rocksdb(spark)
     events = (
-        stream.withWatermark("rated_at", "1 hour")
+        stream.withWatermark("rated_at", "2 hours")
         .dropDuplicatesWithinWatermark(["user_id", "movie_id", "rated_at"])
         .withColumn("window_start", _hour_start("rated_at"))
     )
@@ -159,7 +161,7 @@ def streaming_hourly_movie_ratings(
     out = counted.select("movie_id", F.col("w.start").alias("window_start"), "num")
     writer = out.writeStream.format("parquet").option("path", table).outputMode("append")
     query = run_until_caught_up(writer, checkpoint, trigger_once)
-    closed = spark.read.parquet(table)
+    closed = spark.read.schema(out.schema).parquet(table)
     watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
     open_from = F.to_timestamp(F.lit(watermark or "1970-01-01T00:00:00.000Z"))
     recent = source.where(F.col("rated_at") >= open_from - F.expr("INTERVAL 1 HOUR"))
@@ -182,7 +184,7 @@ def streaming_movie_rating_stats(spark: SparkSession, stream: DataFrame, table:
     )
     writer = current.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, bid, table))
     run_until_caught_up(writer, checkpoint, trigger_once)
-    pairs = read_current(spark, table, ["user_id", "movie_id"], order="rated_at")
+    pairs = read_current(spark, table, ["user_id", "movie_id"], current.schema, order="rated_at")
     return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"), F.avg("rating").alias("mean_rating"))
 
 

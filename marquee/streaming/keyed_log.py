@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.operators.latest import latest_per_key
 
@@ -26,9 +27,12 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_current(spark: SparkSession, path: str, key: list[str], order: str = "batch_id") -> DataFrame:
-    """Newest row per ``key`` by ``order`` (default: the latest batch), without ``batch_id``."""
-    log = spark.read.parquet(path)
+def read_current(spark: SparkSession, path: str, key: list[str], schema: StructType, order: str = "batch_id") -> DataFrame:
+    """Newest row per ``key`` by ``order`` (default: the latest batch), without ``batch_id``.
+
+    ``schema`` is that of the written rows; a log without any file reads as empty.
+    """
+    log = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
     cols = [c for c in log.columns if c != "batch_id"]
     if order == "batch_id" and len(key) == 1:
         return latest_per_key(log, key[0], "batch_id", columns=cols + ["batch_id"]).select(*cols)

@@ -72,11 +72,11 @@ def test_approx_top_keywords_bounds(spark, sample):
     path, frames = sample
     exact = {k[0]: v[0] for k, v in brute.keyword_counts(frames["movie_keywords"]).items() if k[0] is not None}
     total = sum(exact.values())
-    got = {r.keyword: r.est for r in approximate.approx_top_keywords(exports.keywords(spark, path), k=50).collect()}
-    assert len(got) <= 100
-    assert all(abs(exact[k] - v) <= 0.001 * total or abs(exact[k] - v) <= total / 51 for k, v in got.items())
+    got = {r.keyword: r.est for r in approximate.approx_top_keywords(exports.keywords(spark, path)).collect()}
+    assert len(got) == 100
+    assert all(abs(exact[k] - v) <= 0.001 * total for k, v in got.items())
     hundredth = sorted(exact.values(), reverse=True)[99]
-    must = [k for k, v in exact.items() if v > hundredth + total / 51 * 2]
+    must = [k for k, v in exact.items() if v > hundredth + 0.001 * total]
     assert set(must) <= set(got)
 
 
