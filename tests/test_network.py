@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from random import Random
 
 import pandas as pd
 import pytest
@@ -25,17 +26,32 @@ def sample(request, data_root):
     return path, frames
 
 
-@pytest.mark.parametrize("hot_threshold", [3, 500])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_top_similar_matches_brute_force(spark, data_root, folder, hot_threshold):
+def test_top_similar_matches_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     frames = {"movie_keywords": pd.read_parquet(os.path.join(path, "movie_keywords.parquet"))}
     frames["movie_keywords"].replace({float("nan"): None}, inplace=True)
+    ensure_checkpoint_dir(spark)
     postings = keyword_postings(exports.keywords(spark, path))
-    actual = keyed(top_similar(postings, n=10, hot_threshold=hot_threshold), ["id", "rank"])
+    actual = keyed(top_similar(postings, n=10), ["id", "rank"])
     assert_same(actual, brute.top_similar(frames["movie_keywords"]))
 
 
+@pytest.mark.parametrize("n", [1, 4])
+def test_top_similar_with_few_keywords_and_equal_sets(spark, n):
+    # Made-up sets over seven keywords: many are equal, and most scores tie.
+    ensure_checkpoint_dir(spark)
+    random = Random(n)
+    sets = {i: frozenset(random.sample("abcdefg", random.choice([1, 1, 2, 3, 4, 5, 6]))) for i in range(150)}
+    sets |= {200: frozenset("x"), 201: frozenset("yz"), 202: frozenset("yz")}
+    postings = spark.createDataFrame([(i, k) for i, ks in sets.items() for k in ks], "id long, kw string")
+    want = set()
+    for i, a in sets.items():
+        scores = sorted((-len(a & b) / len(a | b), j) for j, b in sets.items() if j != i and a & b)
+        want |= {(i, rank, j, -score) for rank, (score, j) in enumerate(scores[:n], 1)}
+    assert {tuple(r) for r in top_similar(postings, n=n).collect()} == want
+
+
 def test_lsh_pairs_are_exact_and_recall_is_high(spark, sample):
     path, frames = sample
     postings = keyword_postings(exports.keywords(spark, path))
