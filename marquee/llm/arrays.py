@@ -144,3 +144,42 @@ def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = ids[begins[-1]]
             last = None if len(heads) and heads[-1] == len(begins) - 1 else batch.slice(int(begins[-1]), 1)
         key, latest = keys[-1], ids[-1]
+
+
+def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``key`` and ``id``, every one whose key several ids have.
+
+    Adds the key's ``first`` id with the ``place`` in its first row, and the id ``before``; rows of the first id get
+    their own id as both.  Further columns pass along.  Holds one batch and the rows of a key's first id at a time.
+    """
+    held: list[pa.RecordBatch] = []  # rows of the first id of the key at hand, until another id joins it
+    key = latest = None
+    first = first_place = before = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, ids, places = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "id", "place"))
+        new_key = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
+        new_id = new_key | np.concatenate([[ids[0] != latest], ids[1:] != ids[:-1]])
+        row = np.arange(len(keys))
+        # Where the key and the id of each row begin; -1 if in an earlier batch.
+        key_at = np.maximum.accumulate(np.where(new_key, row, -1))
+        id_at = np.maximum.accumulate(np.where(new_id, row, -1))
+        firsts = np.where(key_at >= 0, ids[key_at], first)
+        first_places = np.where(key_at >= 0, places[key_at], first_place)
+        previous = np.concatenate([[ids[0] if latest is None else latest], ids[:-1]])
+        befores = np.where(ids == firsts, ids, np.where(id_at >= 0, previous[id_at], before))
+        group = np.cumsum(new_key)
+        joined = np.zeros(group[-1] + 1, bool)
+        joined[group[ids != firsts]] = True
+        if joined[0]:
+            yield from held
+        if joined[0] or group[-1]:
+            held = []
+        for name, column in (("first", firsts), ("first_place", first_places), ("before", befores)):
+            batch = batch.append_column(name, pa.array(column))
+        yield batch.filter(pa.array(joined[group]))
+        if not joined[-1]:
+            held.append(batch.filter(pa.array(group == group[-1])))
+        key, latest = keys[-1], ids[-1]
+        first, first_place, before = firsts[-1], first_places[-1], befores[-1]

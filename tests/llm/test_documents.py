@@ -95,6 +95,12 @@ def test_passages_repeat(spark):
     assert found[6].end_word - found[6].start_word == 200
 
 
+def test_every_copy_within_a_document_is_a_passage(spark):
+    rows = [(1, words(60, 1)), (2, f"{words(60, 1)} {words(900, 2)} {words(60, 1)} {words(900, 3)} {words(60, 1)}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start_word, r.end_word) for r in found) == [(0, 60), (960, 1020), (1920, 1980)]
+
+
 def test_quality_rules(spark):
     rows = [(i, words(80, i), "en" if i % 3 else None, "s") for i in range(200)]
     rows += [(300, "a b c d e " * 9, "en", "s"), (301, None, None, None), (302, "# one\n# one\n\n \ntwo * é", "en", "s")]
