@@ -95,6 +95,17 @@ def test_passages_repeat(spark):
     assert found[6].end_word - found[6].start_word == 200
 
 
+def test_passages_repeat_whatever_shares_their_phrases(spark):
+    passage = words(60, 1).split()
+    # Every phrase of the passage stands in documents 0 and 2 as well, in another order.
+    phrases = [" ".join(passage[k : k + 10]) for k in range(0, 51, 5)]
+    mixed = [" ".join(np.random.default_rng(seed).permutation(phrases * 20)) for seed in (0, 1)]
+    whole = " ".join(passage)
+    rows = [(0, mixed[0]), (1, f"{words(30, 7)} {whole}"), (2, mixed[1]), (3, f"{whole} {words(40, 8)}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 3").collect()
+    assert [tuple(r) for r in found] == [(3, 0, 60, 1, 30, 90)]
+
+
 def test_every_copy_within_a_document_is_a_passage(spark):
     rows = [(1, words(60, 1)), (2, f"{words(60, 1)} {words(900, 2)} {words(60, 1)} {words(900, 3)} {words(60, 1)}")]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
