@@ -35,8 +35,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    return _without(docs, saved(link_similar(docs).where("doc_id <> component_id"), "similar"))
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
+    return _without(docs, saved(link_similar(docs, percent=80, shingle=5).where("doc_id <> component_id"), "similar"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
