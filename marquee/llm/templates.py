@@ -37,6 +37,13 @@ MARKS = re.compile(
     r"cookies|consent|notice|notices|alert|popup|modal|newsletter|subscribe|signup|login|comment|comments|reply|replies|"
     r"respond|disqus|pagination|pager|skip|search|complementary|contentinfo)(?![a-z])"
 )
+#: Of these, words for parts whose articles are comments, advertisements or teasers of other pages.
+OTHERS = re.compile(
+    r"(?<![a-z])(?:ad|ads|advert|adverts|advertisement|advertising|sponsor|sponsored|promo|promotion|related|recommended|"
+    r"comment|comments|reply|replies|respond|disqus)(?![a-z])"
+)
+#: Names that describe the layout around a part, not the part.
+LAYOUT = re.compile(r"(?<![\w-])(?:(?:has|with|no|without)-[\w-]+|elementor-widget)")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?|<[!?][^>]*>?",
     re.S | re.I,
@@ -46,9 +53,15 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The text blocks of a page: path of tags, text, whether inside an article element, and whether in a part set apart."""
-    stack: list[tuple[str, bool, bool]] = []  # tag, in an article, apart
+#: Where a block stands: in an article element, or in one that a marked part such as a widget wraps.
+ARTICLE, WRAPPED = 1, 2
+#: How a part is set apart: by a mark that may also wrap the article, or with all it holds.
+MARKED, CLOSED = 1, 2
+
+
+def blocks(page: str) -> Iterator[tuple[str, str, int, int]]:
+    """The text blocks of a page: path of tags, text, in which kind of article element (or 0), and how set apart (or 0)."""
+    stack: list[tuple[str, int, int]] = []  # tag, in an article, apart
     held: list[str] = []
     at = 0
 
@@ -56,7 +69,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            _, inside, apart = stack[-1] if stack else ("", False, False)
+            _, inside, apart = stack[-1] if stack else ("", 0, 0)
             yield "/".join(t for t, _, _ in stack if t not in INLINE), text, inside, apart
 
     for token in _TOKEN.finditer(page):
@@ -77,12 +90,18 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             if tag not in INLINE:
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == tag and tag in _ENDS_ITSELF):
                     stack.pop()
-            _, inside, apart = stack[-1] if stack else ("", False, False)
+            _, inside, apart = stack[-1] if stack else ("", 0, 0)
             marks = " ".join(a or b or c for a, b, c in _NAMED.findall(token[4] or ""))
             marks = re.sub(r"([a-z])([A-Z])", r"\1 \2", marks).lower().replace("_", "-")
-            root = tag in ("html", "body", "article", "main")
-            apart = apart or tag in APART or tag in HIDDEN or tag == "header" and not inside or not root and bool(MARKS.search(marks))
-            stack.append((tag, inside or tag in ("article", "main"), apart))
+            if tag in ("article", "main"):
+                if not inside:
+                    inside = WRAPPED if apart == MARKED and tag == "article" else ARTICLE
+                    apart = 0 if apart == MARKED else apart
+            elif tag in APART or tag in HIDDEN or tag == "header" and not inside:
+                apart = CLOSED
+            elif tag not in ("html", "body") and MARKS.search(marks := LAYOUT.sub(" ", marks)):
+                apart = max(apart, CLOSED if inside or OTHERS.search(marks) else MARKED)
+            stack.append((tag, inside, apart))
     held.append(page[at:])
     yield from block()
 
@@ -130,12 +149,15 @@ def host_templates(pages: DataFrame, least_pages: int = 8, least_share: float =
 
 
 def main_text(page: str, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """Content of a page: the blocks of its article elements, or of all slots where it has none."""
+    """Content of a page: the blocks of its article elements, or of all slots where it has none.
+
+    An article in a marked part may be the page's own or a teaser, so it counts as a slot.
+    """
     found = [(text, inside, path) for path, text, inside, apart in blocks(page) if not apart]
-    marked = [text for text, inside, _ in found if inside]
+    marked = [text for text, inside, _ in found if inside == ARTICLE]
     if marked:
         return "\n".join(marked)
-    return "\n".join(text for text, _, path in found if _token(path, text) not in template)
+    return "\n".join(text for text, inside, path in found if inside or _token(path, text) not in template)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -17,6 +17,15 @@ def test_article_without_surroundings():
     assert main_text(PAGE) == "Café & tea\nOne bold word\nTwo lines"
 
 
+def test_wrappers_keep_their_article():
+    # Made-up pages.
+    for name in ("has-sidebar", "elementor-widget", "widget", "search-page"):
+        page = f"<body><div class='{name}'><article><p>Story</p><div class=share>Share</div></article><div id=comments><article>Nice</article></div></div>"
+        assert main_text(page) == "Story"
+    assert main_text("<div class=widget><main>Story</main></div><div class=sidebar><article>Teaser</article></div>") == "Story"
+    assert main_text("<div class=has-sidebar><p>Story</p></div>") == "Story"
+
+
 def test_template_of_a_host_goes_where_no_article_is_marked(spark):
     # Made-up pages whose repeated parts carry no telling names.
     body = "<body><div class=x1>Our shop</div><div class=x2><p>Story {0}</p><p>End {0}</p></div><div class=x3>Call us today</div>"
