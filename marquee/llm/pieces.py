@@ -130,7 +130,12 @@ class PieceEncoder(dict):
 
 
 _PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-_encoder = cache(PieceEncoder)  # one for each Python worker
+
+
+@cache
+def _encoder(model: bytes) -> PieceEncoder:
+    """One encoder for each Python worker."""
+    return PieceEncoder(model)
 
 
 def _read(model_path: str | None) -> bytes:
