@@ -30,7 +30,7 @@ SPACE = "▁"  # stands for a space within pieces
 MODEL = "piece_bpe_32k.model"
 
 #: Encoded parts that a task remembers, and the longest part it does so for.
-REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 600_000, 40
 
 
 class PieceEncoder(dict):

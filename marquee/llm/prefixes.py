@@ -115,14 +115,19 @@ def _add_up(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.R
         np.add.at(sums, slot, np.stack([rows["leaves"].to_numpy(), rows["saved"].to_numpy()], 1))
         depth_of[slot] = depth
         parent_of[slot] = np.where(depth > 0, slots.find(parents), -1)
+        passing = np.zeros(2, np.int64)
         if carried:
-            sums[slots.find(carried[0])] += carried[1]
+            parent = slots.find(carried[0])[0]
+            if parent < 0:  # the block holds only further rows of the node from which the sums come
+                passing = carried[1]
+            else:
+                sums[parent] += carried[1]
         order = np.argsort(-depth_of, kind="stable")
         for level in np.split(order, np.flatnonzero(np.diff(depth_of[order])) + 1):
             inner = level[parent_of[level] >= 0]
             np.add.at(sums, parent_of[inner], sums[inner])
         # Only the last row's parent may still be missing.
-        carried = (parents[-1:], sums[slot[-1]]) if depth[-1] and parent_of[slot[-1]] < 0 else None
+        carried = (parents[-1:], sums[slot[-1]] + passing) if depth[-1] and parent_of[slot[-1]] < 0 else None
         known = np.flatnonzero(sums.any(1))
         halves = [pa.array(np.ascontiguousarray(x).view(np.int64)) for x in slots.digests[known].T]
         return pa.record_batch([*halves, *map(pa.array, sums[known].T)], names=[*NODE, "leaves", "saved"])
