@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import catalogue, ratings, reports, staging, validation
+from marquee.plans import catalogue, discovery, ratings, reports, staging, validation
 from marquee.sources.exports import keywords, movies
 from marquee.sources.exports import ratings as rating_feed
 from marquee.sources.sinks import new_run_id
@@ -562,3 +562,49 @@ def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: current ratings, mean rating and the genre they rated most."""
     return ratings.user_rating_profile(movies(spark, data_dir), rating_feed(spark, data_dir))
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of users by their first rating, and how many rate again in each later month."""
+    return ratings.rater_retention(rating_feed(spark, data_dir))
+
+
+# Finding movies.
+
+
+def also_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most liked by the same users as each movie."""
+    from marquee.sources.sinks import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return discovery.also_liked_movies(rating_feed(spark, data_dir))
+
+
+def movie_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of titles and overviews with their weights, written as an index and read back."""
+    path = _saved(spark, data_dir, "movie_search_index")
+    discovery.write_search_index(discovery.movie_search_index(movies(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per movie for movie pages and dashboards, written as a table and read back."""
+    path = _saved(spark, data_dir, "movie_profiles")
+    profiles = discovery.movie_profiles(movies(spark, data_dir), keywords(spark, data_dir), rating_feed(spark, data_dir))
+    profiles.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def top_rated_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated movies of each genre, those with few votes drawn towards the overall mean."""
+    return discovery.top_rated_per_genre(movies(spark, data_dir))
+
+
+def keyword_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each keyword, the ten keywords most often listed with it."""
+    return discovery.keyword_cooccurrence_top(keywords(spark, data_dir))
+
+
+def movie_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that a repeated export of a movie changed."""
+    return validation.movie_change_log(movies(spark, data_dir))

@@ -10,7 +10,7 @@ ratings are reduced to one row per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import decode_list, distinct_names
@@ -240,3 +240,28 @@ best AS (SELECT user_id, genre, k FROM (
 SELECT u.user_id, u.ratings, u.mean_rating, b.genre AS top_genre, b.k AS top_genre_ratings
 FROM (SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating FROM cur GROUP BY 1) u
 LEFT JOIN best b USING (user_id)"""
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """``(cohort, month_offset, users, share)``: of the users who first rated in a month, those who rate so many months later.
+
+    Months are UTC calendar months of ``rated_at``.  Copies and further ratings
+    of a month collapse in the tasks that read them, so active users cost no more.
+    """
+    day = utc_day("rated_at")
+    months = ratings.select("user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month"))
+    active = months.groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    rows = active.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = rows.groupBy("first", (F.col("month") - F.col("first")).alias("month_offset")).agg(F.count(F.lit(1)).alias("users"))
+    everyone = F.max(F.when(F.col("month_offset") == 0, F.col("users"))).over(Window.partitionBy("first"))
+    return counts.select(
+        F.make_date(F.expr("int(first div 12)"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
+        "month_offset", "users", (F.col("users") / everyone).alias("share"),
+    )
+
+
+RATER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', {_DAY.format(c='rated_at')}) AS DATE) AS month FROM ratings),
+f AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM m),
+c AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_offset, count(*) AS users FROM f GROUP BY 1, 2)
+SELECT cohort, month_offset, users, users / max(users) FILTER (month_offset = 0) OVER (PARTITION BY cohort) AS share FROM c"""

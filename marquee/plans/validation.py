@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.lists_sql import elements_sql
 from marquee.operators.latest import latest_per_key
 from marquee.operators.unnest import list_elements
+from marquee.schemas import MOVIE_COLUMNS
 
 
 def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
@@ -30,6 +31,24 @@ def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_change_log(movies: DataFrame) -> DataFrame:
+    """``(id, export_line, field, old_value, new_value)``: each cell that a later export of a movie changed.
+
+    Rows are compared with the one before of the same id.  Only rows of ids that
+    were exported again are shuffled.
+    """
+    fields = [c for c in movies.columns if c not in ("export_line", "id")]
+    again = movies.groupBy("id").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("id")
+    cells = F.struct(*[F.col(c).cast("string").alias(c) for c in fields])
+    rows = movies.join(again, "id", "left_semi").select("id", "export_line", cells.alias("new"))
+    pairs = rows.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("export_line"))).where("old is not null")
+    changes = F.filter(
+        F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in fields]),
+        lambda x: ~x["old_value"].eqNullSafe(x["new_value"]),
+    )
+    return pairs.select("id", "export_line", F.explode(changes).alias("c")).select("id", "export_line", "c.*")
+
+
 def movies_without_keywords(movies: DataFrame, keywords: DataFrame) -> DataFrame:
     """``(id, title)`` of the latest row of each movie id that no keyword row names."""
     latest = latest_per_key(movies.select("id", "export_line", "title"), "id", "export_line")
@@ -97,3 +116,12 @@ SELECT e_iso_3166_1 AS short, list_sort(list_distinct(list(e_name) FILTER (WHERE
        count(*) AS num
 FROM {elements_sql('movies', 'production_countries', 'export_line')} WHERE e_iso_3166_1 IS NOT NULL
 GROUP BY e_iso_3166_1 HAVING count(DISTINCT e_name) >= 2"""
+
+_OLD = "lag({c}) OVER (PARTITION BY id ORDER BY export_line)"
+_FIELDS = [c for c in MOVIE_COLUMNS if c not in ("export_line", "id")]
+
+MOVIE_CHANGE_LOG_SQL = f"""
+SELECT id, export_line, c.field AS field, c.old_value AS old_value, c.new_value AS new_value FROM (
+  SELECT id, export_line, unnest([{", ".join(f"{{'field': '{c}', 'old_value': {_OLD.format(c=c)}, 'new_value': {c}}}" for c in _FIELDS)}]) AS c,
+         row_number() OVER (PARTITION BY id ORDER BY export_line) AS n FROM movies)
+WHERE n > 1 AND c.old_value IS DISTINCT FROM c.new_value"""

@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from marquee.schemas import KEYWORD_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA, RATING_SCHEMA
 
 
+# An unquoted empty cell is null and a quoted one is empty text, so null needs a text of its own within the reader.
+_CELLS = {
+    "multiLine": True, "escape": '"', "nullValue": "\x00null\x00", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1,
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -57,13 +64,7 @@ def read_movies_csv(spark: SparkSession, path: str, escape: str = '"') -> DataFr
     Multi-line CSV cannot be split, so save large exports as Parquet once and
     run reports on that copy.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", escape)
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    raw = spark.read.csv(path, header=True, **(_CELLS | {"escape": escape}))
     present = set(raw.columns)
     if "export_line" not in present:
         raw = raw.withColumn("export_line", F.monotonically_increasing_id())
@@ -80,14 +81,26 @@ def read_movies_csv(spark: SparkSession, path: str, escape: str = '"') -> DataFr
 
 
 def read_keywords_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Read a keyword export: one record per line, movie id then the list text, no header.
+    """Read a keyword export: movie id, then the list text, which may span lines; no header.
 
     A non-numeric id (a stray header line) becomes null.
     """
-    raw = spark.read.csv(path, schema="id string, keywords string", header=header, escape='"')
+    raw = spark.read.csv(path, schema="id string, keywords string", header=header, **_CELLS)
     return raw.select(F.col("id").try_cast("bigint").alias("id"), "keywords")
 
 
+def load_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Save the CSV exports in ``csv_dir`` as the Parquet tables that the jobs read, and return the movies.
+
+    ``csv_dir`` holds ``movies.csv`` (header, columns in any order) and
+    ``movie_keywords.csv`` (no header), each a file or a folder of files.  Every
+    cell keeps its text: line breaks, quotes, backslashes and outer spaces too.
+    """
+    read_keywords_csv(spark, os.path.join(csv_dir, "movie_keywords.csv")).write.parquet(table_path(out_dir, "movie_keywords"))
+    read_movies_csv(spark, os.path.join(csv_dir, "movies.csv")).write.parquet(table_path(out_dir, "movies"))
+    return load(spark, out_dir, "movies")
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
@@ -128,6 +141,7 @@ __all__ = [
     "keywords",
     "keywords_stream",
     "load",
+    "load_csv_exports",
     "movies",
     "movies_stream",
     "ratings",

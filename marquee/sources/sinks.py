@@ -36,6 +36,12 @@ def append_jdbc(
     writer.jdbc(url, table, mode=mode, properties=properties or {})
 
 
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write text cells as CSV that :mod:`marquee.sources.exports` reads back unchanged: null is empty, empty text is quoted."""
+    options = {"escape": '"', "nullValue": None, "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.csv(path, header=header, **options)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     return spark.read.jdbc(url, table, properties=properties or {})
 

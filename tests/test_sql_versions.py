@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from marquee import jobs
-from marquee.plans import catalogue, ratings, reports, staging, validation
+from marquee.plans import catalogue, discovery, ratings, reports, staging, validation
 
 # query -> (SQL version, key columns; None for a bag of rows)
 CASES = {
@@ -69,6 +69,13 @@ CASES = {
     "rating_feed_health": (ratings.RATING_FEED_HEALTH_SQL, ["day"]),
     "genre_rating_trend": (ratings.GENRE_RATING_TREND_SQL, ["type", "year"]),
     "user_rating_profile": (ratings.USER_RATING_PROFILE_SQL, ["user_id"]),
+    "rater_retention": (ratings.RATER_RETENTION_SQL, ["cohort", "month_offset"]),
+    "also_liked_movies": (discovery.ALSO_LIKED_MOVIES_SQL, ["movie_id", "rank"]),
+    "movie_search_index": (discovery.MOVIE_SEARCH_INDEX_SQL, ["word", "id"]),
+    "movie_profiles": (discovery.MOVIE_PROFILES_SQL, ["id"]),
+    "top_rated_per_genre": (discovery.TOP_RATED_PER_GENRE_SQL, ["type", "rank"]),
+    "keyword_cooccurrence_top": (discovery.KEYWORD_COOCCURRENCE_TOP_SQL, ["keyword", "rank"]),
+    "movie_change_log": (validation.MOVIE_CHANGE_LOG_SQL, ["export_line", "field"]),
     "company_year_revenue": (catalogue.COMPANY_YEAR_REVENUE_SQL, ["company", "year"]),
 }
 
