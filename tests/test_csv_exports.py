@@ -10,8 +10,8 @@ import os
 import pytest
 
 from marquee.plans import reports
-from marquee.sources.exports import read_keywords_csv, read_movies_csv
-from marquee.sources.sinks import append_jdbc, read_jdbc
+from marquee.sources.exports import load_csv_exports, read_keywords_csv, read_movies_csv
+from marquee.sources.sinks import append_jdbc, read_jdbc, write_csv
 from tests.helpers import bag
 
 HEADER = "id,overview,genres,production_companies,production_countries,release_date,revenue,runtime,vote_average\n"
@@ -110,3 +110,16 @@ def test_report_round_trip_through_embedded_database(spark, scratch_dir):
     rows = sorted(tuple(r) for r in back.collect())
     once = sorted(tuple(r) for r in report.collect())
     assert rows == sorted(once + once)
+
+
+def test_every_cell_survives_csv(spark, scratch_dir):
+    """Line breaks, quotes, backslashes, outer spaces and the difference between null and empty text."""
+    cells = [None, "", " ", " a ", "\n", "two\nlines", "\r\n", "a\rb", "\\", "a\\", '\\"', '"', '""', "','", "a,b", '"a",\n"b"', "#c", "null", "\t", "é😀", "81.0", "﻿"]
+    rows = [(10 * i, i, c, cells[(i + 3) % len(cells)], cells[(i + 7) % len(cells)]) for i, c in enumerate(cells)]
+    movies = spark.createDataFrame(rows, "export_line long, id long, title string, overview string, genres string")
+    keywords = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "id long, keywords string")
+    write_csv(movies.select("genres", "title", "id", "overview", "export_line").repartition(3), f"{scratch_dir}/movies.csv")
+    write_csv(keywords.repartition(2), f"{scratch_dir}/movie_keywords.csv", header=False)
+    read = load_csv_exports(spark, scratch_dir, f"{scratch_dir}/tables")
+    assert bag(read.select(movies.columns)) == bag(movies)
+    assert bag(spark.read.parquet(f"{scratch_dir}/tables/movie_keywords.parquet")) == bag(keywords)
