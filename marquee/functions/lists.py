@@ -49,23 +49,30 @@ def _parse_type(list_type: T.ArrayType) -> T.ArrayType:
     return T.ArrayType(T.StructType(fields))
 
 
+def _parsed(text: Column, list_type: T.ArrayType) -> Column:
+    """The elements of a list cell as written, null for an unusable cell; each cell is parsed once."""
+    fixed = F.when(text.contains("None"), F.regexp_replace(text, _NONE_OUTSIDE_QUOTES, "$1null")).otherwise(text)
+    # The cell is read as the only element of a list within an object that ends with a mark, so that text after it shows.
+    bare = text.rlike(_BARE_OBJECT)
+    whole = F.concat(F.when(bare, '{"v": [[').otherwise('{"v": ['), fixed, F.when(bare, ']], "end": 1}').otherwise('], "end": 1}'))
+    schema = T.StructType([T.StructField("v", T.ArrayType(_parse_type(list_type))), T.StructField("end", T.IntegerType())])
+    read = F.from_json(F.when(text.rlike(_LOOKS_LIKE_LIST), whole), schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+
+    def alone(r: Column) -> Column:
+        cell = F.get(r["v"], F.lit(0))
+        return F.when((r["end"] == 1) & (F.size(r["v"]) == 1) & (~bare | (F.size(cell) == 1)), cell)
+
+    # A name in a lambda stands for a value; the expression itself would be evaluated at every use.
+    return F.get(F.transform(F.array(read), alone), F.lit(0))
+
+
 def decode_raw(c: str | Column, kind: str) -> Column:
     """Decoded list of ``kind`` (a key of ``LIST_TYPES``), null elements kept.
 
     Null for an unusable cell.  A text field holding a JSON number, boolean,
     list or object is null, like a number field holding text.
     """
-    text = _col(c)
-    fixed = F.when(text.contains("None"), F.regexp_replace(text, _NONE_OUTSIDE_QUOTES, "$1null")).otherwise(text)
     list_type = LIST_TYPES[kind]
-    # The cell is read as the only element of a list within an object that ends with a mark, so that text after it shows.
-    bare = text.rlike(_BARE_OBJECT)
-    whole = F.concat(F.when(bare, '{"v": [[').otherwise('{"v": ['), fixed, F.when(bare, ']], "end": 1}').otherwise('], "end": 1}'))
-    schema = T.StructType([T.StructField("v", T.ArrayType(_parse_type(list_type))), T.StructField("end", T.IntegerType())])
-    read = F.from_json(whole, schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    cell = F.get(read["v"], F.lit(0))
-    alone = (read["end"] == 1) & (F.size(read["v"]) == 1) & (~bare | (F.size(cell) == 1))
-    parsed = F.when(alone, cell)
 
     def typed(e: Column) -> Column:
         values = []
@@ -76,7 +83,7 @@ def decode_raw(c: str | Column, kind: str) -> Column:
             values.append(v.alias(f.name))
         return F.when(e.isNotNull(), F.struct(*values))
 
-    return F.when(text.rlike(_LOOKS_LIKE_LIST), F.transform(parsed, typed))
+    return F.transform(_parsed(_col(c), list_type), typed)
 
 
 def decode_list(c: str | Column, kind: str | None = None) -> Column:
@@ -89,7 +96,7 @@ def decode_list(c: str | Column, kind: str | None = None) -> Column:
 def is_unusable(c: str | Column, kind: str | None = None) -> Column:
     """True for a non-null cell that does not decode to a list."""
     name = c if isinstance(c, str) else None
-    return _col(c).isNotNull() & decode_raw(c, kind or name).isNull()
+    return _col(c).isNotNull() & _parsed(_col(c), LIST_TYPES[kind or name]).isNull()
 
 
 def distinct_names(elements: str | Column) -> Column:

@@ -113,43 +113,28 @@ def keyword_cooccurrence_top(keywords: DataFrame, n: int = 10) -> DataFrame:
     return top.select("keyword", F.col("rank").cast("int"), "other", "num")
 
 
-def _liked_together(likes: DataFrame, most: int, wanted: Column | None = None) -> DataFrame:
-    """Both orders of each pair of movies that users like together, with the number of these users as ``shared``.
-
-    A user's list is cut into parts of about ``most`` movies, and each part meets the whole list in a task of its own.
-    """
-    parts = F.ceil(F.col("listed") / most)
-    a = likes.withColumn("part", F.pmod(F.xxhash64("movie_id"), parts)).alias("a")
-    b = likes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).alias("b")
-    pairs = a.join(b, F.expr("a.user_id = b.user_id and a.part = b.part and a.movie_id < b.movie_id"))
-    if wanted is not None:
-        pairs = pairs.where(wanted)
-    ends = lambda x, y: F.struct(F.col(f"{x}.movie_id"), F.col(f"{x}.size"), F.col(f"{y}.movie_id").alias("other_id"), F.col(f"{y}.size").alias("other_size"))
-    counts = pairs.groupBy(ends("a", "b").alias("p"), ends("b", "a").alias("q")).agg(F.count(F.lit(1)).alias("shared"))
-    both = counts.select(F.explode(F.array("p", "q")).alias("p"), "shared").select("p.*", "shared")
-    return both.withColumn("jaccard", F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared")))
-
-
-def also_liked_movies(ratings: DataFrame, n: int = 10, least: float = 4.0, short: int = 50, most: int = 1000) -> DataFrame:
+def also_liked_movies(ratings: DataFrame, n: int = 10, least: float = 4.0, most: int = 1000) -> DataFrame:
     """``(movie_id, rank, other_id, shared, jaccard)``: the movies liked by the most similar set of users, exactly.
 
-    A like is a current rating of ``least`` or more.  Users with up to ``short``
-    likes already give each movie ``n`` partners and so a score that better ones
-    must reach.  Two movies can't be more similar than the smaller number of
-    likes is to the larger one, so pairs below both movies' scores are never
-    formed; that spares the most liked movies nearly all partners.
+    A like is a current rating of ``least`` or more; ``shared`` users like both
+    movies.  Pairs are formed within each user's list, once for both orders, and
+    counted before they are shuffled.  So a movie that very many users like costs
+    no more than its likes.  A long list is cut into parts of about ``most``
+    movies, and each part meets the whole list in a task of its own.
     Requires a checkpoint folder set on the SparkContext.
     """
     likes = current_ratings(ratings, with_versions=False).where(F.col("rating") >= least).select("user_id", "movie_id")
-    listed = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed"))
+    listed = likes.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"))
     size = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size"))
     likes = likes.join(listed, "user_id").join(size, "movie_id").checkpoint()
-    order = [F.desc("jaccard"), F.asc("other_id")]
-    first = top_n_per_group(_liked_together(likes.where(F.col("listed") <= short), most), ["movie_id"], order, n)
-    bars = first.where(F.col("rank") == n).select("movie_id", F.col("jaccard").alias("bar"))
-    likes = likes.join(bars, "movie_id", "left").fillna(0.0, "bar").checkpoint()
-    reach = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= F.least("a.bar", "b.bar")
-    top = top_n_per_group(_liked_together(likes, most, reach), ["movie_id"], order, n)
+    a = likes.withColumn("part", F.pmod(F.xxhash64("movie_id"), "parts"))
+    b = likes.select("user_id", "movie_id", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = a.toDF("a", "user_id", "parts", "a_size", "part").join(b.toDF("user_id", "b", "b_size", "part"), ["user_id", "part"])
+    counts = pairs.where("a < b").groupBy("a", "a_size", "b", "b_size").agg(F.count(F.lit(1)).alias("shared"))
+    jaccard = F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))
+    ends = F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("other_id")), F.struct(F.col("b").alias("movie_id"), F.col("a").alias("other_id")))
+    both = counts.select(F.explode(ends).alias("p"), "shared", jaccard.alias("jaccard")).select("p.*", "shared", "jaccard")
+    top = top_n_per_group(both, ["movie_id"], [F.desc("jaccard"), F.asc("other_id")], n)
     return top.select("movie_id", F.col("rank").cast("int"), "other_id", "shared", "jaccard")
 
 
