@@ -143,17 +143,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return saved(joined.select("u", "v", "a", "b").mapInArrow(rows, "u long, v long"), "links")
 
 
-def _candidates(left: DataFrame, right: DataFrame, apart: str, percent: int, tried: DataFrame) -> DataFrame:
-    """Pairs ``u`` > ``v`` of nodes with a common key that may still be linked, by their sizes and parities, and weren't tried.
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets may be linked, by their sizes and parities.
 
     The parity of two sets differs in at most as many buckets as the sets have elements apart.
     """
+    differ = sum((F.bit_count(F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}"))) for i in range(4)), F.lit(0))
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (differ <= most_difference(n + m, percent)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+
+
+def _candidates(left: DataFrame, right: DataFrame, apart: str, percent: int, tried: DataFrame) -> DataFrame:
+    """Pairs ``u`` > ``v`` of nodes with a common key that may still be linked and weren't tried."""
     a, b = left.alias("a"), right.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(4)), F.lit(0))
     return (
         a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and ({apart})"))
-        .where(differ <= most_difference(F.col("a.n") + F.col("b.n"), percent))
-        .where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+        .where(_may_link("a", "b", percent))
         .select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v")).distinct()
         .join(tried, ["u", "v"], "left_anti")
     )
@@ -191,13 +196,13 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
     classes = saved(prints.where("n > 0").groupBy(*same, *parities).agg(F.min("doc_id").alias("node")), "classes")
     keys = saved(_shared_keys(docs, shingle, bands), "keys")
 
-    nodes = classes.select(F.col("set").alias("id"), "node", "n")
+    nodes = classes.select(F.col("set").alias("id"), F.struct("node", "n", *parities).alias("node"))
     stars = (
         keys.where("id <> first").groupBy("id", "first").count()
-        .join(nodes.toDF("id", "a", "n"), "id").join(nodes.toDF("first", "b", "m"), "first")
-        .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-        .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+        .join(nodes.toDF("id", "a"), "id").join(nodes.toDF("first", "b"), "first")
+        .where(_may_link("a", "b", percent))
+        .groupBy("a.node").agg(F.max_by("b.node", F.struct("count", "b.node")).alias("other"))
+        .select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct()
     )
     tried = saved(stars, "pairs")
     links = _verified(tried, docs, shingle, percent)

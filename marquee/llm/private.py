@@ -77,18 +77,27 @@ FURTHER_KINDS = (
 )
 
 
+#: Matches whose places are found together; a list is copied for each match that joins it.
+BLOCK = 200
+
+
 def _proposals(matches: str, gaps: str, kind: Kind, order: int) -> str:
-    """SQL for the valid matches with their places, as structs in text order."""
-    span = f"""named_struct('start', acc.at + length(x.gap), 'order', {order}, 'kind', '{kind.name}',
-        'end', acc.at + length(x.gap) + length(x.m), 'm', x.m)"""
-    placed = f"""aggregate(
-        zip_with(slice({gaps}, 1, size({matches})), {matches}, (gap, m) -> named_struct('gap', gap, 'm', m)),
-        named_struct('at', 0, 'spans', cast(array() as
-            array<struct<start: int, `order`: int, kind: string, `end`: int, m: string>>)),
-        (acc, x) -> named_struct('at', acc.at + length(x.gap) + length(x.m), 'spans', array_append(acc.spans, {span})),
-        acc -> acc.spans)"""
+    """SQL for the valid matches with their places, as structs in text order.
+
+    Works through blocks of matches, so that time grows with their number alone.
+    """
+    span = f"""named_struct('start', inner.at + length(x.gap), 'order', {order}, 'kind', '{kind.name}',
+        'end', inner.at + length(x.gap) + length(x.m), 'm', x.m)"""
     valid = kind.valid.replace("(m,", "(s.m,").replace("substr(m", "substr(s.m")
-    return f"filter({placed}, s -> {valid})"
+    none = "cast(array() as array<struct<start: int, `order`: int, kind: string, `end`: int, m: string>>)"
+    block = f"""aggregate(slice(pairs, 1 + {BLOCK} * number, {BLOCK}), named_struct('at', acc.at, 'spans', {none}),
+        (inner, x) -> named_struct('at', inner.at + length(x.gap) + length(x.m), 'spans', array_append(inner.spans, {span})),
+        inner -> named_struct('at', inner.at, 'blocks', array_append(acc.blocks, filter(inner.spans, s -> {valid}))))"""
+    every = f"""aggregate(sequence(0, size(pairs) div {BLOCK}), named_struct('at', 0, 'blocks', array({none})),
+        (acc, number) -> {block}, acc -> flatten(acc.blocks))"""
+    # A name in a lambda stands for a value; written out, the pairs would be made anew for every block.
+    pairs = f"zip_with(slice({gaps}, 1, size({matches})), {matches}, (gap, m) -> named_struct('gap', gap, 'm', m))"
+    return f"transform(array({pairs}), pairs -> {every})[0]"
 
 
 def find_personal_data(

@@ -108,7 +108,9 @@ def isotonic(x: np.ndarray, good: np.ndarray, rows: np.ndarray) -> tuple[np.ndar
             last = pools.pop()
             pools[-1] = [p + q for p, q in zip(pools[-1], last)]
     pooled = np.array(pools)
-    return pooled[:, 0] / pooled[:, 2], (pooled[:, 1] + 0.5) / (pooled[:, 2] + 1)
+    total = pooled[:, 2].sum()
+    # All values draw near to a half alike, which keeps their order.
+    return pooled[:, 0] / pooled[:, 2], (pooled[:, 1] / pooled[:, 2] * total + 0.5) / (total + 1)
 
 
 def fit_quality(train: DataFrame, waves: int = 256, width: float = 3.0, ridge: float = 1.0, parts: int = 16) -> QualityModel:

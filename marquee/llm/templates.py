@@ -9,12 +9,12 @@ of the page that is marked as a menu, a footer, a comment and the like.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +107,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, int, int]]:
 
 
 def _token(path: str, text: str) -> int:
-    return xxhash.xxh3_64_intdigest(f"{path}\n{text}") - 2**63
+    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode(), digest_size=8).digest(), "little", signed=True)
 
 
 def host_templates(pages: DataFrame, least_pages: int = 8, least_share: float = 0.8, least_tokens: int = 2) -> DataFrame:

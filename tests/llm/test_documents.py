@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from marquee.llm.mixture import capped_targets, mix_sources, sainte_lague
 from marquee.llm.passages import repeated_passages
 from marquee.llm.perplexity import keep_by_quality_rules
 from marquee.llm.private import find_personal_data
-from marquee.llm.quality import document_quality, score_quality
+from marquee.llm.quality import document_quality, isotonic, score_quality
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -35,6 +36,36 @@ def test_personal_data_places(spark):
     assert not any(found[i] for i in (2, 3, 4, 5))
 
 
+def base_spans(text: str) -> list[tuple[int, str, int]]:
+    """Start, kind and end of each base kind's valid matches, found by Python's own regular expressions."""
+    luhn = lambda d: sum(sum(divmod(2 * int(c), 10)) if i % 2 else int(c) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    found = [(m.start(), i, k, m.end()) for i, (k, (p, valid)) in enumerate(kinds.items()) for m in re.finditer(p, text) if valid(m[0])]
+    return [(start, kind, end) for start, _, kind, end in sorted(found)]
+
+
+def test_personal_data_equals_brute_force(spark):
+    pick = np.random.default_rng(4)
+    parts = ["a@b.c", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111111111111112", "+1 (222) 333-4444", " ", "é", "x", ".", "7", "@", "+", "-"]
+    texts = ["".join(pick.choice(parts, pick.integers(1, 40))) for _ in range(300)] + ["1.2.3.4 a@b.c " * 30_000]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    for r in find_personal_data(docs).collect():
+        assert [(s.start, s.kind, s.end) for s in r.personal_data if s.order < 4] == base_spans(texts[r.doc_id])
+    assert time.monotonic() - began < 120  # 60,000 matches in one text
+
+
+def test_calibration_keeps_the_order_of_scores():
+    _, curve = isotonic(np.arange(4.0), np.array([0.0, 1, 0, 900]), np.array([1.0, 1000, 2, 1000]))
+    assert (np.diff(curve) > 0).all() and 0 < curve[0] and curve[-1] < 1
+
+
 def test_shared_lines_stay_once(spark):
     rows = [(i, f"Shared line\nown {i}\n  \nPair", "en", f"s{i}" if i < 10 else None) for i in range(12)]
     rows += [(20, None, None, None), (21, "", "en", "s1"), (None, "Shared line", "en", "s2")]
