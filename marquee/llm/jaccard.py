@@ -24,6 +24,9 @@ from marquee.sources.sinks import ensure_checkpoint_dir
 #: Chance assumed for two unrelated documents to agree on one shingle.
 CHANCE = 0.3
 
+#: 64-bit columns that hold the parity of a set's elements in as many buckets as they have bits.
+PARITIES = [f"p{i}" for i in range(8)]
+
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; a text of fewer words has its whole sequence as one."""
@@ -54,55 +57,72 @@ class Bands:
         self.lows = np.array(lows)
         self.segments = [self._cheapest(a, b - 1, documents / len(lows)) for a, b in zip(lows, lows[1:])]
 
-    def _cheapest(self, low: int, high: int, documents: float) -> tuple[int, int]:
-        """Segments in all, and how many of them are compared with their neighbours."""
+    def _cheapest(self, low: int, high: int, documents: float) -> tuple[int, int, int]:
+        """Segments in all, how many of them are compared with their neighbours, and how many are spare."""
         needed = most_difference(2 * high, self.percent) + 1
         if needed == 1:
-            return 0, 0  # only equal sets link
+            return 0, 0, 0  # only equal sets link
 
         def cost(near: int) -> float:
             segments = needed - near
             return segments + near * low / segments + documents * segments * CHANCE ** (low / segments)
 
         near = min(range(min(needed // 2, 4) + 1), key=cost)
-        return needed - near, near
+        # As many spare segments as a small set of the band may leave empty (see ``keys``).
+        spare = 0
+        for _ in range(5):
+            empty = (needed + spare) * np.exp(-low * self.percent / 100 / (needed + spare))
+            spare = int(np.ceil(empty + 3 * np.sqrt(empty)))
+        return needed - near + spare, near, spare
 
     def keys(self, elements: np.ndarray) -> np.ndarray:
-        """Keys of which two linked, different sets share at least one."""
+        """Keys of which two linked, different sets share at least one.
+
+        Linked sets agree in one segment more than are spare.  So a set with no
+        more empty segments than that agrees with each linked one in a segment
+        that isn't empty, and leaves out the keys of empty ones, which very
+        many sets would share.
+        """
         own = int(np.searchsorted(self.lows, len(elements), "right")) - 1
         total = np.concatenate([[np.uint64(0)], np.cumsum(arrays.mix(elements))])
         found = []
         for band in (own, own + 1):
-            segments, near = self.segments[band]
+            segments, near, spare = self.segments[band]
             if not segments or band > own and len(elements) * 100 // self.percent < self.lows[band]:
                 continue
             edges = np.array([s * 2**64 // segments for s in range(1, segments)], np.uint64)
             cut = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
             salt = arrays.mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
             sums = total[cut[1:]] - total[cut[:-1]]
-            found.append(arrays.mix(sums ^ salt))
+            empty = (np.diff(cut) == 0) & (np.arange(segments) >= near)
+            found.append(arrays.mix(sums ^ salt)[~empty if empty.sum() <= spare else slice(None)])
             for s in range(near):
                 without = sums[s] - np.diff(total[cut[s] : cut[s + 1] + 1])
                 found.append(arrays.mix(without ^ salt[s]))
         return np.concatenate(found) if found else total[:0]
 
 
+def _parity(spread: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each of ``2 ** bits`` buckets holds an odd number of hashes, packed into bytes."""
+    return np.packbits(np.bincount((spread >> np.uint64(64 - bits)).astype(int), minlength=2**bits) & 1)
+
+
 def _fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """Each document's set size, two hashes of the set, and the parity of its elements in 256 buckets."""
+    """Each document's set size, two hashes of the set, and the parity of its elements in 512 and in at least ``2 * n`` buckets."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text"):
-            out = np.zeros((batch.num_rows, 7), np.int64)
+            out, finer = np.zeros((batch.num_rows, 3 + len(PARITIES)), np.int64), []
             for row, elements in zip(out, shingle_sets(batch.column("text"), shingle)):
                 spread = arrays.mix(elements)
-                parity = np.packbits(np.bincount((spread >> np.uint64(56)).astype(int), minlength=256) & 1)
                 row[0] = len(elements)
                 row[1:3] = np.array([spread.sum(), arrays.mix(spread).sum()], np.uint64).view(np.int64)
-                row[3:] = parity.view(np.int64)
-            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, out.T)],
-                                  names=["doc_id", "n", "set", "check", "p0", "p1", "p2", "p3"])
+                row[3:] = _parity(spread, 9).view(np.int64)
+                finer.append(_parity(spread, max(3, len(elements).bit_length() + 1)).tobytes())
+            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, out.T), pa.array(finer, pa.binary())],
+                                  names=["doc_id", "n", "set", "check", *PARITIES, "finer"])
 
-    schema = "doc_id long, n long, set long, check long, p0 long, p1 long, p2 long, p3 long"
+    schema = f"doc_id long, n long, set long, check long, {' long, '.join(PARITIES)} long, finer binary"
     return docs.mapInArrow(rows, schema)
 
 
@@ -126,8 +146,29 @@ def _shared_keys(docs: DataFrame, shingle: int, bands: Bands) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _differences(a: bytes, b: bytes) -> int:
+    """In how many buckets two parities differ; the finer one is taken at the other's width."""
+    x, y = sorted((np.unpackbits(np.frombuffer(p, np.uint8)) for p in (a, b)), key=len)
+    return int(np.count_nonzero(x != np.bitwise_xor.reduce(y.reshape(len(x), -1), 1)))
+
+
+def _near(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``u``, ``v`` that may be linked by their finer parities, which take a fraction of the room of texts."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(*(batch.column(c).to_pylist() for c in ("n", "m", "a", "b")))
+            near = [_differences(a, b) <= most_difference(n + m, percent) for n, m, a, b in both]
+            yield batch.select(["u", "v"]).filter(pa.array(near, pa.bool_()))
+
+    prints = classes.select("node", "n", "finer")
+    joined = pairs.join(prints.toDF("u", "n", "a"), "u").join(prints.toDF("v", "m", "b"), "v")
+    return saved(joined.mapInArrow(rows, "u long, v long"), "near")
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Of pairs ``u``, ``v`` of documents, those whose sets are linked."""
+    pairs = _near(pairs, classes, percent)
     ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
     texts = rows_of(docs, ids).groupBy("doc_id").agg(F.first("text").alias("text"))
 
@@ -148,7 +189,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
     The parity of two sets differs in at most as many buckets as the sets have elements apart.
     """
-    differ = sum((F.bit_count(F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}"))) for i in range(4)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITIES), F.lit(0))
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     return (differ <= most_difference(n + m, percent)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
@@ -192,11 +233,11 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
     size = prints.agg(F.count("*").alias("documents"), F.max("n").alias("largest")).first()
     bands = Bands(percent, size["documents"], size["largest"] or 1)
     same = ["n", "set", "check"]
-    parities = ["p0", "p1", "p2", "p3"]
-    classes = saved(prints.where("n > 0").groupBy(*same, *parities).agg(F.min("doc_id").alias("node")), "classes")
+    classes = prints.where("n > 0").groupBy(*same, *PARITIES).agg(F.min("doc_id").alias("node"), F.max("finer").alias("finer"))
+    classes = saved(classes, "classes")
     keys = saved(_shared_keys(docs, shingle, bands), "keys")
 
-    nodes = classes.select(F.col("set").alias("id"), F.struct("node", "n", *parities).alias("node"))
+    nodes = classes.select(F.col("set").alias("id"), F.struct("node", "n", *PARITIES).alias("node"))
     stars = (
         keys.where("id <> first").groupBy("id", "first").count()
         .join(nodes.toDF("id", "a"), "id").join(nodes.toDF("first", "b"), "first")
@@ -205,17 +246,17 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
         .select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct()
     )
     tried = saved(stars, "pairs")
-    links = _verified(tried, docs, shingle, percent)
+    links = _verified(tried, classes, docs, shingle, percent)
     placed = saved(
-        keys.select("key", "id").join(classes.select(F.col("set").alias("id"), "node", "n", *parities), "id").drop("id"), "placed"
+        keys.select("key", "id").join(classes.select(F.col("set").alias("id"), "node", "n", *PARITIES), "id").drop("id"), "placed"
     )
     while True:
         member = connected_components(classes.select("node"), links)
         apart = _unjoined(placed, member)
-        heads = apart.groupBy("key", "component", "main").agg(F.min_by(F.struct("node", "n", *parities), "node").alias("head"))
+        heads = apart.groupBy("key", "component", "main").agg(F.min_by(F.struct("node", "n", *PARITIES), "node").alias("head"))
         heads = heads.select("key", "component", "main", "head.*")
         pairs = saved(_candidates(heads, heads, "b.component = b.main", percent, tried), "pairs")
-        found = _verified(pairs, docs, shingle, percent)
+        found = _verified(pairs, classes, docs, shingle, percent)
         tried = tried.unionByName(pairs)
         if found.isEmpty():
             break
@@ -223,7 +264,7 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
     others = apart.where("component <> main")
     rest = saved(_candidates(others, apart, "b.component = b.main or a.node < b.node", percent, tried), "pairs")
     if not rest.isEmpty():
-        links = links.unionByName(_verified(rest, docs, shingle, percent))
+        links = links.unionByName(_verified(rest, classes, docs, shingle, percent))
         member = connected_components(classes.select("node"), links)
 
     # Null-safe: documents without shingles are in no class.
