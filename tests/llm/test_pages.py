@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from marquee.llm.templates import extract_main_text, main_text
+from marquee.llm.templates import extract_main_text, main_text, template_places
 from marquee.llm.warc import archived_pages, mark_revisits, read_chunks, write_archives
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header>
@@ -39,6 +39,40 @@ def test_template_of_a_host_goes_where_no_article_is_marked(spark):
     assert len(found) == len(rows)
 
 
+def test_articles_among_comments_and_teasers():
+    # Made-up pages.
+    assert main_text("<div data-x=it's><p>Whole story</p></div><p>it's more</p>") == "Whole story\nit's more"
+    assert main_text("<div><p>Story</p></div><article class='comment'><p>Nice</p></article>") == "Story"
+    assert main_text("<article><p>Teaser</p></article><div><p>The post itself</p></div>") == "The post itself"
+    parts = "<p>A</p><div class=search>B</div><div class='share-price'>12</div><div class='post-share-buttons'>Share</div>"
+    assert main_text(f"<article>{parts}</article>") == "A\nB\n12"
+
+
+def test_template_reaches_into_main_elements(spark):
+    # Made-up pages: a repeated line goes, a paragraph that two pages share and an article copied all over its host stay.
+    page = "<main><p>Story {0}</p><p>{1}</p><p>Call us today</p><p>End {0}</p></main>"
+    rows = [(i, f"http://h.example/{i}", page.format(i, "Both" if i < 2 else f"Own {i}")) for i in range(12)]
+    copied = "A paragraph that every copy of this article holds without a change. " * 6
+    rows += [(i, f"http://copies.example/{i}", f"<article><p>{copied}</p><p>Copy {i}</p></article>") for i in range(20, 32)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Story 1\nBoth\nEnd 1"
+    assert found[5] == "Story 5\nOwn 5\nEnd 5"
+    assert found[25] == f"{copied.strip()}\nCopy 25"
+
+
+def test_classes_out_of_order_or_across_slots_are_no_template():
+    tokens = [1, 5, 2, 6, 3]
+    assert template_places(tokens, [[1, 2, 3]]) == {0, 2, 4}
+    assert template_places(tokens, [[2, 1]]) == set()
+    assert template_places(tokens, [[1, 2], [5, 6]]) == {0, 2}  # these two cross
+    assert template_places(tokens, [[1, 3], [5, 2]]) == {0, 1, 2, 4}
+    assert template_places(tokens, [[1, 9]]) == set()
+
+
+def test_no_pages(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_archives_give_back_every_payload(spark, scratch_dir):
     long = "é\r\n\r\n" * 400_000 + "\r\n"
     texts = [long, None, "x\r\n", "\r\n\r\n" * 300, long, "", "y" * 999, "y" * 999, "z" * 1000, "z" * 1000]
