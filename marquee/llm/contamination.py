@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import arrays
 from marquee.llm.fm_index import FMIndex
-from marquee.llm.tables import load
+from marquee.llm.tables import load, saved
 
 #: Symbols that the index of one shard holds, or a little more.
 SHARD_SYMBOLS = 1_000_000
@@ -100,14 +100,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
     A hit is an occurrence of ``window`` consecutive words of an item, or of all
     words of a shorter one.  Items are searched in blocks of about
-    ``block_chars`` characters, so tasks hold one block whatever the size of the
-    benchmark.  Null texts and items have no words.
+    ``block_chars`` characters, so the driver and tasks hold one block whatever
+    the size of the benchmark; with several blocks, the hits of each are saved
+    before the next is built.  Null texts and items have no words.  Every row
+    gives one, also where rows or their ids repeat.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_words long, hits array<struct<start: long, end: long>>, items array<string>"
+    schema = f"row long, doc_id {kind}, n_words long, hits array<struct<start: long, end: long>>, items array<string>"
     hit_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def scan(phrases: Phrases | None):
+    def scan(rows_in: DataFrame, phrases: Phrases) -> DataFrame:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, size = [], 0
 
@@ -124,14 +126,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
                         else:
                             hits[t].append({"start": a, "end": b})
                         items[t].update(phrases.items[p])
-                    columns = [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(hits, hit_type)]
+                    columns = [*batch.columns, pa.array(np.diff(first)), pa.array(hits, hit_type)]
                     columns.append(pa.array([sorted(x) for x in items], pa.list_(pa.string())))
-                    yield pa.record_batch(columns, names=["doc_id", "n_words", "hits", "items"])
+                    yield pa.record_batch(columns, names=["row", "doc_id", "n_words", "hits", "items"])
 
             for batch in arrays.slices(batches, "text"):
                 words = arrays.words(batch.column("text"), arrays.NOT_LETTER, lower=True)
                 symbols, places = _pieces(phrases.encode(words.hash), words.first, int(phrases.length.min()))
-                shard.append((batch.select(["doc_id"]), words.first, symbols, places))
+                shard.append((batch.select(["row", "doc_id"]), words.first, symbols, places))
                 size += len(symbols) + batch.num_rows
                 if size >= SHARD_SYMBOLS:
                     yield from found()
@@ -139,24 +141,29 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
             if shard:
                 yield from found()
 
-        return docs.select("doc_id", "text").mapInArrow(rows, schema)
+        return rows_in.mapInArrow(rows, schema)
 
     nothing = Phrases(np.zeros(1, np.uint64), np.zeros((0, window), int), np.ones(1, int), [])
-    blocks = [scan(benchmark_phrases(b, window) or nothing) for b in _blocks(benchmark, block_chars)] or [scan(nothing)]
-    if len(blocks) == 1:
-        return blocks[0].withColumnRenamed("hits", "spans")
-    every = blocks[0]
-    for block in blocks[1:]:
-        every = every.unionByName(block)
+    blocks = _blocks(benchmark, block_chars)
+    first_block, block = next(blocks, []), next(blocks, None)
+    if block is None:
+        found = scan(docs.select(F.lit(0).cast("long").alias("row"), "doc_id", "text"), benchmark_phrases(first_block, window) or nothing)
+        return found.select("doc_id", "n_words", F.col("hits").alias("spans"), "items")
+    keyed = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "keyed")
+    every = saved(scan(keyed, benchmark_phrases(first_block, window) or nothing), "hits")
+    while block is not None:
+        more = scan(keyed, benchmark_phrases(block, window) or nothing).where(F.size("hits") > 0)
+        every = every.unionByName(saved(more, "hits"))
+        block = next(blocks, None)
     merged = """aggregate(array_sort(flatten(collect_list(hits))),
         cast(array() as array<struct<start: bigint, `end`: bigint>>),
         (a, h) -> if(size(a) > 0 and h.start <= element_at(a, -1).`end`,
             array_append(slice(a, 1, size(a) - 1), named_struct('start', element_at(a, -1).start,
                 'end', greatest(element_at(a, -1).`end`, h.`end`))),
             array_append(a, h)))"""
-    return every.groupBy("doc_id", "n_words").agg(
+    return every.groupBy("row", "doc_id", "n_words").agg(
         F.expr(merged).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
-    )
+    ).drop("row")
 
 
 def judge_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

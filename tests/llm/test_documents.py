@@ -112,6 +112,9 @@ def test_benchmark_passages_equal_brute_force(spark):
             assert found[i].n_words == len(own) and found[i]["items"] == sorted(held)
             assert {k for s in found[i].spans for k in range(s.start, s.end)} == hit
     assert judge_contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
+    repeated = docs.unionAll(docs).unionAll(spark.createDataFrame([(None, "tiny item"), (None, words(13, 5)), (0, "tiny item")], docs.schema))
+    one, many = (sorted(map(str, find_benchmark_passages(repeated, benchmark, block_chars=n).collect())) for n in (5_000_000, 40))
+    assert len(one) == 2 * len(texts) + 3 and one == many
 
 
 def test_passages_repeat(spark):
