@@ -139,8 +139,15 @@ def first_country_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest export row of each movie id, upserted into the saved movies table keyed by id."""
-    return staging.upsert_movies_by_id(movies(spark, data_dir), _saved(spark, data_dir, "movies_by_id"))
+    """Latest row of each movie id in the export, after an upsert into the saved movies table keyed by id.
+
+    The table also keeps movies of earlier exports, which this export no longer lists.
+    """
+    from marquee.plans.runs import state_dir
+
+    rows = movies(spark, data_dir)
+    table = staging.upsert_movies_by_id(rows, state_dir(spark, "movies_by_id", data_dir))
+    return table.join(rows.select("id").distinct(), "id", "left_semi").select(rows.columns)
 
 
 def duplicate_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,6 +576,16 @@ def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rater_retention(rating_feed(spark, data_dir))
 
 
+def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's raters and mean rating as they stood at the end of each month."""
+    return ratings.movie_rating_history(rating_feed(spark, data_dir))
+
+
+def weekly_movie_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies rated by most users in each week, with last week's place."""
+    return ratings.weekly_movie_chart(rating_feed(spark, data_dir), movies(spark, data_dir))
+
+
 # Finding movies.
 
 

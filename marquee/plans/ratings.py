@@ -265,3 +265,64 @@ WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', {_DAY.format(c='rat
 f AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM m),
 c AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_offset, count(*) AS users FROM f GROUP BY 1, 2)
 SELECT cohort, month_offset, users, users / max(users) FILTER (month_offset = 0) OVER (PARTITION BY cohort) AS share FROM c"""
+
+
+def movie_rating_history(ratings: DataFrame) -> DataFrame:
+    """``(movie_id, month, raters, mean_rating)`` as they stood at the end of each UTC month in which the movie was rated.
+
+    A user's last rating of a month changes the movie's sums by a difference to
+    the one before.  The differences are added up per movie and month before
+    any window runs, so a window sees at most one row for each month of a movie.
+    """
+    pair = Window.partitionBy("movie_id", "user_id").orderBy("month")
+    so_far = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = ratings.groupBy("movie_id", "user_id", F.trunc(utc_day("rated_at"), "month").alias("month")).agg(
+        F.max_by("rating", "rated_at").alias("rating")
+    )
+    before = F.lag("rating").over(pair)
+    changes = last.select(
+        "movie_id", "month", F.when(before.isNull(), 1).otherwise(0).alias("joined"), (F.col("rating") - F.coalesce(before, F.lit(0))).alias("change")
+    )
+    monthly = changes.groupBy("movie_id", "month").agg(F.sum("joined").alias("joined"), F.sum("change").alias("change"))
+    raters = F.sum("joined").over(so_far)
+    return monthly.select("movie_id", "month", raters.alias("raters"), (F.sum("change").over(so_far) / raters).alias("mean_rating"))
+
+
+MOVIE_RATING_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT movie_id, user_id, rated_at, rating,
+  CAST(date_trunc('month', {_DAY.format(c='rated_at')}) AS DATE) AS month FROM ratings),
+m AS (SELECT DISTINCT movie_id, month FROM r),
+u AS (SELECT m.movie_id, m.month, r.user_id, arg_max(r.rating, r.rated_at) AS rating
+  FROM m JOIN r ON r.movie_id = m.movie_id AND r.month <= m.month GROUP BY 1, 2, 3)
+SELECT movie_id, month, count(*) AS raters, avg(rating) AS mean_rating FROM u GROUP BY 1, 2"""
+
+
+def weekly_movie_chart(ratings: DataFrame, movies: DataFrame, places: int = 10) -> DataFrame:
+    """``(week, rank, movie_id, title, raters, last_rank, weeks)``: the movies that most users rated in each week from Monday.
+
+    ``last_rank`` is the place in the calendar week before, ``weeks`` the number
+    of charts so far with the movie.  Titles are joined to the charts only.
+    """
+    raters = (
+        ratings.select(F.trunc(utc_day("rated_at"), "week").alias("week"), "movie_id", "user_id").distinct()
+        .groupBy("week", "movie_id").agg(F.count(F.lit(1)).alias("raters"))
+    )
+    chart = top_n_per_group(raters, ["week"], [F.col("raters").desc(), F.col("movie_id").asc()], places)
+    movie = Window.partitionBy("movie_id").orderBy("week")
+    a_week_ago = F.lag("week").over(movie) == F.date_sub("week", 7)
+    placed = chart.withColumns({
+        "last_rank": F.when(a_week_ago, F.lag("rank").over(movie)),
+        "weeks": F.row_number().over(movie).cast("long"),
+    })
+    titles = latest_per_key(movies.select("id", "export_line", "title"), "id", "export_line").select(F.col("id").alias("movie_id"), "title")
+    return placed.join(titles, "movie_id", "left").select("week", "rank", "movie_id", "title", "raters", "last_rank", "weeks")
+
+
+WEEKLY_MOVIE_CHART_SQL = f"""
+WITH n AS (SELECT CAST(date_trunc('week', {_DAY.format(c='rated_at')}) AS DATE) AS week, movie_id, count(DISTINCT user_id) AS raters
+  FROM ratings GROUP BY 1, 2),
+c AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY raters DESC, movie_id) AS INTEGER) AS rank FROM n) WHERE rank <= 10),
+t AS (SELECT id, arg_max(struct_pack(title := title), export_line).title AS title FROM movies GROUP BY id)
+SELECT c.week, c.rank, c.movie_id, t.title, c.raters, p.rank AS last_rank,
+  (SELECT count(*) FROM c AS e WHERE e.movie_id = c.movie_id AND e.week <= c.week) AS weeks
+FROM c LEFT JOIN c AS p ON p.movie_id = c.movie_id AND p.week = c.week - 7 LEFT JOIN t ON t.id = c.movie_id"""

@@ -184,13 +184,16 @@ def upsert_movies_by_id(movies: DataFrame, table_path: str) -> DataFrame:
 
     The saved table (newest finished snapshot, if any) and the new rows are
     combined and reduced to one row per id; ids missing from the new rows keep
-    their saved row.  Written as a new snapshot, so a stopped run leaves the
+    their saved row, and a line exported again replaces the saved one.  Written as a new snapshot, so a stopped run leaves the
     previous table intact.
     """
     from marquee.sources import snapshots
 
     spark = movies.sparkSession
     old = snapshots.read_latest(spark, table_path)
-    rows = movies if old is None else old.select(*movies.columns).unionByName(movies)
+    rows = movies
+    if old is not None:
+        again = movies.select("id", "export_line")
+        rows = old.select(*movies.columns).join(again, ["id", "export_line"], "left_anti").unionByName(movies)
     snapshots.write_snapshot(latest_per_key(rows, "id", "export_line", columns=movies.columns), table_path)
     return snapshots.read_latest(spark, table_path)

@@ -81,6 +81,17 @@ def test_movie_upsert_keeps_newest_line(spark, sample, scratch_dir):
     assert _rows(out) == _rows(movie_latest_versions(movies))
 
 
+def test_latest_versions_after_a_changed_export(spark, sample, scratch_dir):
+    from marquee import jobs
+
+    table = exports.movies(spark, sample)
+    table.where("export_line <= 300").write.parquet(f"{scratch_dir}/movies.parquet")
+    assert _rows(jobs.movie_latest_versions(spark, scratch_dir)) == _rows(movie_latest_versions(table.where("export_line <= 300")))
+    changed = table.where("export_line > 100").withColumn("title", F.lit("New title"))
+    changed.write.mode("overwrite").parquet(f"{scratch_dir}/movies.parquet")
+    assert _rows(jobs.movie_latest_versions(spark, scratch_dir)) == _rows(movie_latest_versions(changed))
+
+
 def test_all_reports_run_to_a_database(spark, sample, scratch_dir):
     from marquee.sources.sinks import read_jdbc
 

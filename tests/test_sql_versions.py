@@ -69,6 +69,8 @@ CASES = {
     "rating_feed_health": (ratings.RATING_FEED_HEALTH_SQL, ["day"]),
     "genre_rating_trend": (ratings.GENRE_RATING_TREND_SQL, ["type", "year"]),
     "user_rating_profile": (ratings.USER_RATING_PROFILE_SQL, ["user_id"]),
+    "movie_rating_history": (ratings.MOVIE_RATING_HISTORY_SQL, ["movie_id", "month"]),
+    "weekly_movie_chart": (ratings.WEEKLY_MOVIE_CHART_SQL, ["week", "rank"]),
     "rater_retention": (ratings.RATER_RETENTION_SQL, ["cohort", "month_offset"]),
     "also_liked_movies": (discovery.ALSO_LIKED_MOVIES_SQL, ["movie_id", "rank"]),
     "movie_search_index": (discovery.MOVIE_SEARCH_INDEX_SQL, ["word", "id"]),
