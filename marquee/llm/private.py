@@ -136,8 +136,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = find_personal_data(load(spark, data_dir, "documents").select("doc_id", "text"))
     spans = F.col("personal_data")
     base = F.filter(spans, lambda s: s["order"] < len(BASE_KINDS))
-    counts = [
-        F.size(F.filter(spans, lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{k.name}")
-        for i, k in enumerate(BASE_KINDS)
-    ]
+    counts = [F.expr(f"size(filter(personal_data, s -> s.kind = '{k.name}'))").cast("long").alias(f"n_{k.name}") for k in BASE_KINDS]
     return docs.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))

@@ -13,7 +13,7 @@ from marquee.llm.lines import remove_shared_lines
 from marquee.llm.mixture import capped_targets, mix_sources, sainte_lague
 from marquee.llm.passages import repeated_passages
 from marquee.llm.perplexity import keep_by_quality_rules
-from marquee.llm.private import find_personal_data
+from marquee.llm.private import document_personal_data, find_personal_data
 from marquee.llm.quality import document_quality, isotonic, score_quality
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -36,6 +36,14 @@ def test_personal_data_places(spark):
     assert not any(found[i] for i in (2, 3, 4, 5))
 
 
+def test_personal_data_counts_each_kind(spark, scratch_dir):
+    # Invented addresses and numbers; the card number is a published test value.
+    rows = [(1, "+1 (222) 333-4444 a@b.com c@d.org 1.2.3.4"), (2, "4111 1111 1111 1111"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = document_personal_data(spark, scratch_dir).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1, 0, 1), (2, 0, 0, 1, 0), (3, 0, 0, 0, 0)]
+
+
 def base_spans(text: str) -> list[tuple[int, str, int]]:
     """Start, kind and end of each base kind's valid matches, found by Python's own regular expressions."""
     luhn = lambda d: sum(sum(divmod(2 * int(c), 10)) if i % 2 else int(c) for i, c in enumerate(reversed(d))) % 10 == 0
