@@ -152,6 +152,15 @@ def test_prefix_filter_pairs_are_exact_and_complete(spark, data_root, folder, th
     assert all(math.isclose(got[k], truth[k]) for k in got)
 
 
+def test_prefix_filter_scores_pairs_where_they_meet(spark):
+    from marquee.operators.similarity import similar_pairs_prefix_filter
+
+    postings = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b")], "id long, kw string")
+    plan = similar_pairs_prefix_filter(postings, 0.6)._jdf.queryExecution().optimizedPlan().toString()
+    last_join = plan[plan.index("Join") :].splitlines()[0]
+    assert "kw#" in last_join  # nothing is joined to the pairs that the keywords form
+
+
 def test_prefix_filter_on_made_up_sets(spark):
     from marquee.operators.similarity import similar_pairs_prefix_filter
 
