@@ -5,11 +5,15 @@ agree in at least one of H + 1 segments.  Each band of set sizes has its own
 segments.  A segment may also be compared through its one-deletion neighbours:
 it then counts for two, which leaves fewer and longer segments.  The cheaper
 split is taken for each band.  Sets that share a segment are compared exactly.
+
+Most documents of a corpus have many shingles that no other one holds.  Where
+these alone are more than linked sets can differ by, the document links with
+nothing and isn't cut into segments (see ``_may_have_links``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,31 +106,40 @@ class Bands:
         return np.concatenate(found) if found else total[:0]
 
 
+def _part(elements: np.ndarray, percent: int) -> np.ndarray:
+    """The elements in the lowest part of the hash range, which is twice as large as the share that linked sets may differ by."""
+    return elements[: np.searchsorted(elements, np.uint64(min(2 * (100 - percent) * 2**64 // 100, 2**64 - 1)))]
+
+
 def _parity(spread: np.ndarray, bits: int) -> np.ndarray:
     """Whether each of ``2 ** bits`` buckets holds an odd number of hashes, packed into bytes."""
     return np.packbits(np.bincount((spread >> np.uint64(64 - bits)).astype(int), minlength=2**bits) & 1)
 
 
-def _fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """Each document's set size, two hashes of the set, and the parity of its elements in 512 and in at least ``2 * n`` buckets."""
+def _fingerprints(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Each document's set size, two hashes of the set, and the parity of its elements in 512 and in at least ``2 * n`` buckets.
+
+    ``part`` counts the elements that ``_part`` takes.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text"):
-            out, finer = np.zeros((batch.num_rows, 3 + len(PARITIES)), np.int64), []
+            out, finer = np.zeros((batch.num_rows, 4 + len(PARITIES)), np.int64), []
             for row, elements in zip(out, shingle_sets(batch.column("text"), shingle)):
                 spread = arrays.mix(elements)
                 row[0] = len(elements)
                 row[1:3] = np.array([spread.sum(), arrays.mix(spread).sum()], np.uint64).view(np.int64)
-                row[3:] = _parity(spread, 9).view(np.int64)
+                row[3] = len(_part(elements, percent))
+                row[4:] = _parity(spread, 9).view(np.int64)
                 finer.append(_parity(spread, max(3, len(elements).bit_length() + 1)).tobytes())
             yield pa.record_batch([batch.column("doc_id"), *map(pa.array, out.T), pa.array(finer, pa.binary())],
-                                  names=["doc_id", "n", "set", "check", *PARITIES, "finer"])
+                                  names=["doc_id", "n", "set", "check", "part", *PARITIES, "finer"])
 
-    schema = f"doc_id long, n long, set long, check long, {' long, '.join(PARITIES)} long, finer binary"
+    schema = f"doc_id long, n long, set long, check long, part long, {' long, '.join(PARITIES)} long, finer binary"
     return docs.mapInArrow(rows, schema)
 
 
-def _shared_keys(docs: DataFrame, shingle: int, bands: Bands) -> DataFrame:
+def _shared_keys(docs: DataFrame, shingle: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """``key`` and ``id`` (hash of a set) of all keys that different sets share."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +147,7 @@ def _shared_keys(docs: DataFrame, shingle: int, bands: Bands) -> DataFrame:
             ids, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for elements in shingle_sets(batch.column("text"), shingle):
                 if len(elements):
-                    own = bands.keys(elements)
+                    own = keys_of(elements)
                     keys.append(own)
                     ids.append(np.full(len(own), arrays.mix(elements).sum(), np.uint64))
             columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (keys, ids)]
@@ -146,6 +159,17 @@ def _shared_keys(docs: DataFrame, shingle: int, bands: Bands) -> DataFrame:
     )
 
 
+def _may_have_links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``classes`` without those that have more elements of their own than a linked set can lack.
+
+    Only a part of the hash range is looked at, the same one for all sets.  The
+    elements of a set there that no other set holds are missing in every other set.
+    """
+    shared = _shared_keys(docs, shingle, lambda elements: _part(elements, percent)).groupBy(F.col("id").alias("set")).count()
+    own = F.col("part") - F.coalesce("count", F.lit(0))
+    return classes.join(shared, "set", "left").where(100 * own <= (100 - percent) * F.col("n")).select(classes.columns)
+
+
 def _differences(a: bytes, b: bytes) -> int:
     """In how many buckets two parities differ; the finer one is taken at the other's width."""
     x, y = sorted((np.unpackbits(np.frombuffer(p, np.uint8)) for p in (a, b)), key=len)
@@ -229,13 +253,15 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    prints = saved(_fingerprints(docs, shingle), "sets")
+    prints = saved(_fingerprints(docs, shingle, percent), "sets")
     size = prints.agg(F.count("*").alias("documents"), F.max("n").alias("largest")).first()
     bands = Bands(percent, size["documents"], size["largest"] or 1)
     same = ["n", "set", "check"]
-    classes = prints.where("n > 0").groupBy(*same, *PARITIES).agg(F.min("doc_id").alias("node"), F.max("finer").alias("finer"))
-    classes = saved(classes, "classes")
-    keys = saved(_shared_keys(docs, shingle, bands), "keys")
+    every = prints.where("n > 0").groupBy(*same, "part", *PARITIES).agg(F.min("doc_id").alias("node"), F.max("finer").alias("finer"))
+    every = saved(every, "classes")
+    classes = saved(_may_have_links(docs, every, shingle, percent), "classes")
+    docs = rows_of(docs, classes.select(F.col("node").alias("doc_id")).distinct())
+    keys = saved(_shared_keys(docs, shingle, bands.keys), "keys")
 
     nodes = classes.select(F.col("set").alias("id"), F.struct("node", "n", *PARITIES).alias("node"))
     stars = (
@@ -268,7 +294,7 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
         member = connected_components(classes.select("node"), links)
 
     # Null-safe: documents without shingles are in no class.
-    component = classes.join(member, "node").select(*same, "component")
+    component = every.join(member, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return prints.join(component, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from marquee.llm import jaccard
 from marquee.llm.jaccard import Bands, link_similar
 
 
@@ -84,3 +85,20 @@ def test_linked_sets_share_a_key_under_every_allocation(documents):
             shared = len(np.intersect1d(own, other))
             if 100 * shared >= 90 * (len(own) + len(other) - shared) and fewer + more:
                 assert np.intersect1d(bands.keys(own), bands.keys(other)).size, (size, fewer, more)
+
+
+def test_documents_with_many_words_of_their_own_are_not_cut_into_segments(spark, monkeypatch):
+    """Made-up texts that share a long phrase; only two of them are near copies."""
+    phrase = " ".join(f"common{i}" for i in range(60))
+    texts = [phrase + "".join(f" own{d}x{i}" for i in range(340)) for d in range(40)]
+    rows = list(enumerate([*texts, texts[7] + " more"]))
+    taken = []
+
+    def rows_of(docs, ids, *args):
+        taken.append({r[0] for r in ids.collect()})
+        return docs.join(ids, "doc_id", "left_semi")
+
+    monkeypatch.setattr(jaccard, "rows_of", rows_of)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_groups(rows)
+    assert taken[0] == {7, 40}
