@@ -14,25 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges)
+    """Link each node's larger neighbours to the smallest of the node and its neighbours; ``u`` is the larger end."""
+    ends = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+    d = edges.select(F.explode(ends).alias("e")).select("e.u", "e.v")
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    return d.join(m, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    linked = d.join(m, "u")
-    out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-        m.select("u", F.col("m").alias("v"))
-    )
-    return out.where(F.col("u") != F.col("v")).distinct()
+    """Link each node and its smaller neighbours to the smallest of these; every ``u`` must be larger than its ``v``."""
+    m = edges.groupBy("u").agg(F.min("v").alias("m"))
+    ends = F.explode(F.array("u", "v")).alias("u")
+    return edges.join(m, "u").select(ends, F.col("m").alias("v")).where("u <> v").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the smaller end of edges or the larger end of a single one."""
+    ends = F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("n")), F.struct(F.col("v").alias("node"), F.lit(0).alias("n")))
+    nodes = edges.select(F.explode(ends).alias("e")).groupBy("e.node").agg(F.sum("e.n").alias("above"), F.min("e.n").alias("least"))
+    return nodes.where("above > 1 or above = 1 and least = 0").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -41,16 +42,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has columns ``u`` and ``v``.
     Requires a checkpoint folder set on the SparkContext.
     """
-    e = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # One job: is any edge in only one of the two rounds?
-        diff = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-        changed = diff.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    # After convergence every non-root node has one edge to its component's smallest node.
-    parent = e.groupBy("u").agg(F.min("v").alias("root"))
-    labelled = nodes.join(parent, nodes["node"] == parent["u"], "left")
-    return labelled.select("node", F.coalesce("root", "node").alias("component"))
+    ends = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    e = ends.where("u <> v").distinct().checkpoint()
+    while not _are_stars(e):
+        e = _small_star(_large_star(e)).checkpoint()
+    # Now every node but the smallest of each component has one edge, which leads to that one.
+    labelled = nodes.join(e, nodes["node"] == e["u"], "left")
+    return labelled.select("node", F.coalesce("v", "node").alias("component"))

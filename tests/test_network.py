@@ -84,6 +84,20 @@ def test_components_on_a_chain(spark):
     assert {out[f"n{i:03d}"] for i in range(n)} == {"n000"}
 
 
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    from marquee.operators import components
+
+    def no_round(edges):
+        raise AssertionError("another round")
+
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(components, "_large_star", no_round)
+    nodes = spark.range(9).toDF("node")
+    edges = spark.createDataFrame([(1, 0), (0, 2), (3, 0), (3, 0), (5, 4), (6, 6), (7, None)], "u long, v long")
+    out = {r.node: r.component for r in components.connected_components(nodes, edges).collect()}
+    assert out == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8}
+
+
 def test_approx_top_keywords_bounds(spark, sample):
     path, frames = sample
     exact = {k[0]: v[0] for k, v in brute.keyword_counts(frames["movie_keywords"]).items() if k[0] is not None}
