@@ -14,6 +14,7 @@ from marquee.functions.lists_sql import elements_sql
 from marquee.functions.numbers import rating, whole_number
 from marquee.operators.evaluate import select_once
 from marquee.operators.latest import latest_per_key
+from marquee.operators.partners import top_partners
 from marquee.operators.ranking import top_n_per_group
 from marquee.operators.ratings import current_ratings
 from marquee.operators.similarity import keyword_postings
@@ -113,29 +114,16 @@ def keyword_cooccurrence_top(keywords: DataFrame, n: int = 10) -> DataFrame:
     return top.select("keyword", F.col("rank").cast("int"), "other", "num")
 
 
-def also_liked_movies(ratings: DataFrame, n: int = 10, least: float = 4.0, most: int = 1000) -> DataFrame:
+def also_liked_movies(ratings: DataFrame, n: int = 10, least: float = 4.0) -> DataFrame:
     """``(movie_id, rank, other_id, shared, jaccard)``: the movies liked by the most similar set of users, exactly.
 
     A like is a current rating of ``least`` or more; ``shared`` users like both
-    movies.  Pairs are formed within each user's list, once for both orders, and
-    counted before they are shuffled.  So a movie that very many users like costs
-    no more than its likes.  A long list is cut into parts of about ``most``
-    movies, and each part meets the whole list in a task of its own.
+    movies.  Movies are compared in blocks, so pairs of movies are never written,
+    however many movies a user likes (see :mod:`marquee.operators.partners`).
     Requires a checkpoint folder set on the SparkContext.
     """
-    likes = current_ratings(ratings, with_versions=False).where(F.col("rating") >= least).select("user_id", "movie_id")
-    listed = likes.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"))
-    size = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size"))
-    likes = likes.join(listed, "user_id").join(size, "movie_id").checkpoint()
-    a = likes.withColumn("part", F.pmod(F.xxhash64("movie_id"), "parts"))
-    b = likes.select("user_id", "movie_id", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    pairs = a.toDF("a", "user_id", "parts", "a_size", "part").join(b.toDF("user_id", "b", "b_size", "part"), ["user_id", "part"])
-    counts = pairs.where("a < b").groupBy("a", "a_size", "b", "b_size").agg(F.count(F.lit(1)).alias("shared"))
-    jaccard = F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))
-    ends = F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("other_id")), F.struct(F.col("b").alias("movie_id"), F.col("a").alias("other_id")))
-    both = counts.select(F.explode(ends).alias("p"), "shared", jaccard.alias("jaccard")).select("p.*", "shared", "jaccard")
-    top = top_n_per_group(both, ["movie_id"], [F.desc("jaccard"), F.asc("other_id")], n)
-    return top.select("movie_id", F.col("rank").cast("int"), "other_id", "shared", "jaccard")
+    likes = current_ratings(ratings, with_versions=False).where(F.col("rating") >= least)
+    return top_partners(likes.select(F.col("movie_id").alias("id"), F.col("user_id").alias("item")), n).withColumnRenamed("id", "movie_id")
 
 
 # DuckDB SQL versions, used to check the DataFrame plans.
