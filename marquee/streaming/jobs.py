@@ -149,15 +149,12 @@ def streaming_hourly_movie_ratings(
     the returned table covers everything processed so far.
     """
     _use_rocksdb(spark)
-    events = (
-        stream.withWatermark("rated_at", "2 hours")
-        .dropDuplicatesWithinWatermark(["user_id", "movie_id", "rated_at"])
-        .withColumn("window_start", _hour_start("rated_at"))
-    )
+    events = stream.withWatermark("rated_at", "2 hours").withColumn("window_start", _hour_start("rated_at"))
     limit = F.unix_micros("window_start") + 2 * HOUR_MICROS
+    # Copies of an event fall into one window, so its set of events drops them without a state of their own.
     counted = events.where(F.unix_micros("received_at") < limit).groupBy(
         "movie_id", F.window("rated_at", "1 hour").alias("w")
-    ).agg(F.count(F.lit(1)).alias("num"))
+    ).agg(F.size(F.collect_set(F.struct("user_id", "rated_at"))).cast("long").alias("num"))
     out = counted.select("movie_id", F.col("w.start").alias("window_start"), "num")
     writer = out.writeStream.format("parquet").option("path", table).outputMode("append")
     query = run_until_caught_up(writer, checkpoint, trigger_once)

@@ -92,3 +92,20 @@ def test_late_events_in_separate_files_count(spark, scratch_dir):
     expected = hourly_ratings_batch(batch)
     assert sorted(found.select("window_start", "num").collect()) == sorted(expected.select("window_start", "num").collect())
     assert found.agg(F.sum("num")).first()[0] == 4
+
+
+def test_hourly_ratings_drop_copies_in_the_state_of_their_window(spark, scratch_dir, monkeypatch):
+    from marquee.streaming import jobs
+
+    at = dt.datetime(2016, 5, 1, 10, 5)  # made-up events, one delivered twice
+    schema = "user_id long, movie_id long, rating double, rated_at timestamp, received_at timestamp"
+    rows = [(1, 7, 3.0, at, at), (1, 7, 3.0, at, at), (2, 7, 4.0, at, at), (2, 8, 4.0, at + dt.timedelta(days=1), at + dt.timedelta(days=1))]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    queries, run = [], jobs.run_until_caught_up
+    monkeypatch.setattr(jobs, "run_until_caught_up", lambda *a: queries.append(run(*a)) or queries[-1])
+    source = spark.read.parquet(f"{scratch_dir}/in")
+    found = streaming_hourly_movie_ratings(
+        spark, spark.readStream.schema(schema).parquet(f"{scratch_dir}/in"), source, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+    )
+    assert sorted((r.movie_id, r.num) for r in found.collect()) == [(7, 2), (8, 1)]
+    assert len(queries[0].lastProgress["stateOperators"]) == 1
