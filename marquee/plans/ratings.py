movie_rating_history: shuffle the ratings once instead of twice

Symptom: movie_rating_history shuffled more than twice as much as it read.
Evidence: With ten times the sf0.1 ratings (0.09 GB), the ratings were shuffled by user, movie and month (86 MB) and then again by user and movie (67 MB). Grouping before the first shuffle only took 4,443,954 rows down to 4,278,020.
Fix: The ratings are shuffled by user and movie only. There a window finds the last rating of each month and the one before it.
Effect: at 1 GB of input CPU 445 -> 434 s, shuffle 2.07 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 1794 -> 1568 s, shuffle 12.82 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 424 -> 424 s, shuffle 2.07 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -271,13 +271,19 @@ def movie_rating_history(ratings: DataFrame) -> DataFrame:
     """``(movie_id, month, raters, mean_rating)`` as they stood at the end of each UTC month in which the movie was rated.
 
     A user's last rating of a month changes the movie's sums by a difference to
-    the one before.  The differences are added up per movie and month before
-    any window runs, so a window sees at most one row for each month of a movie.
+    the one before.  Both are found in the ratings of the user and movie, which
+    are shuffled once, as they come.  The differences are added up per movie and
+    month before the movie's window runs, so it sees at most one row for each month.
     """
-    pair = Window.partitionBy("movie_id", "user_id").orderBy("month")
+    pair = Window.partitionBy("movie_id", "user_id").orderBy("rated_at")
     so_far = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = ratings.groupBy("movie_id", "user_id", F.trunc(utc_day("rated_at"), "month").alias("month")).agg(
-        F.max_by("rating", "rated_at").alias("rating")
+    month, next_month = (F.trunc(utc_day(c), "month") for c in ("rated_at", "next_at"))
+    events = ratings.select(
+        "movie_id", "user_id", "rated_at", "rating",
+        F.lead("rated_at").over(pair).alias("next_at"), F.lead(F.lit(True)).over(pair).isNull().alias("latest"),
+    )
+    last = events.where(F.col("latest") | ~month.eqNullSafe(next_month)).select(
+        "movie_id", "user_id", "rated_at", month.alias("month"), F.when(F.col("rated_at").isNotNull(), F.col("rating")).alias("rating")
     )
     before = F.lag("rating").over(pair)
     changes = last.select(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans import reports
+from marquee.plans import ratings, reports
 from marquee.sources import exports
 from tests.helpers import bag
 
@@ -65,3 +66,30 @@ def test_named_country_counts_agree_with_plain_counts(tables):
     named = {r.short: r.num for r in reports.country_counts_named(tables["movies"]).collect()}
     plain = {r.short: r.num for r in reports.country_counts(tables["movies"]).collect() if r.short is not None}
     assert named == plain
+
+
+RATINGS = "movie_id long, user_id long, rating double, rated_at timestamp"
+
+
+def test_rating_history_shuffles_single_ratings_once(spark):
+    """One exchange by user and movie, one of the sums by month, one for the running sums."""
+    plan = _plan(ratings.movie_rating_history(spark.createDataFrame([], RATINGS)))
+    assert plan.count("Exchange ") == 3, plan
+
+
+def test_rating_history_of_copies_and_rows_with_nulls(spark):
+    """Made-up ratings: copies, a re-rating within a month, and a null in each column."""
+    at = lambda month, day: dt.datetime(2020, month, day, 12, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, 1, 4.0, at(1, 5)), (1, 1, 3.0, at(1, 20)), (1, 1, 3.0, at(1, 20)), (1, 1, 5.0, at(3, 1)),
+        (1, 2, 2.0, None), (1, 2, 2.0, None), (1, 2, 4.0, at(2, 1)),
+        (1, 3, 1.0, None), (1, 3, 1.0, None),
+        (1, 4, None, at(1, 9)), (1, 4, 3.0, at(2, 9)),
+        (1, None, 2.0, at(1, 7)), (None, 1, 1.0, at(1, 8)),
+    ]
+    feed = spark.createDataFrame(rows, RATINGS).repartition(3)
+    found = {tuple(r) for r in ratings.movie_rating_history(feed).collect()}
+    assert found == {
+        (None, dt.date(2020, 1, 1), 1, 1.0),
+        (1, None, 2, None), (1, dt.date(2020, 1, 1), 5, 1.0), (1, dt.date(2020, 2, 1), 7, 12 / 7), (1, dt.date(2020, 3, 1), 7, 2.0),
+    }
