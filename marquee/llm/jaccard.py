@@ -238,6 +238,14 @@ def _unjoined(placed: DataFrame, member: DataFrame) -> DataFrame:
     return saved(placed.join(groups.where("groups > 1").drop("groups"), "key"), "unjoined")
 
 
+def _heads_met(apart: DataFrame) -> DataFrame:
+    """Pairs ``u`` > ``v`` of the smallest nodes of a key's components, each with the one of the main component."""
+    heads = apart.groupBy("key", "component", "main").agg(F.min("node").alias("node"))
+    mains = heads.where("component = main").select("key", F.col("node").alias("other"))
+    pairs = heads.where("component <> main").join(mains, "key")
+    return pairs.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct()
+
+
 def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -273,20 +281,21 @@ def link_similar(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFr
     )
     tried = saved(stars, "pairs")
     links = _verified(tried, classes, docs, shingle, percent)
-    placed = saved(
-        keys.select("key", "id").join(classes.select(F.col("set").alias("id"), "node", "n", *PARITIES), "id").drop("id"), "placed"
-    )
+    # Sizes and parities are many times wider than a key and a node, so they are joined only to what is compared.
+    parities = classes.select("node", F.struct("n", *PARITIES).alias("print"))
+    apart = saved(keys.select("key", "id").join(classes.select(F.col("set").alias("id"), "node"), "id").drop("id"), "placed")
     while True:
         member = connected_components(classes.select("node"), links)
-        apart = _unjoined(placed, member)
-        heads = apart.groupBy("key", "component", "main").agg(F.min_by(F.struct("node", "n", *PARITIES), "node").alias("head"))
-        heads = heads.select("key", "component", "main", "head.*")
-        pairs = saved(_candidates(heads, heads, "b.component = b.main", percent, tried), "pairs")
+        apart = _unjoined(apart.select("key", "node"), member)  # components only grow, so joined keys stay joined
+        met = _heads_met(apart).join(tried, ["u", "v"], "left_anti")
+        met = met.join(parities.toDF("u", "a"), "u").join(parities.toDF("v", "b"), "v").where(_may_link("a", "b", percent))
+        pairs = saved(met.select("u", "v"), "pairs")
         found = _verified(pairs, classes, docs, shingle, percent)
         tried = tried.unionByName(pairs)
         if found.isEmpty():
             break
         links = links.unionByName(found)
+    apart = apart.join(classes.select("node", "n", *PARITIES), "node")
     others = apart.where("component <> main")
     rest = saved(_candidates(others, apart, "b.component = b.main or a.node < b.node", percent, tried), "pairs")
     if not rest.isEmpty():

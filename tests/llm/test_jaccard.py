@@ -102,3 +102,21 @@ def test_documents_with_many_words_of_their_own_are_not_cut_into_segments(spark,
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == brute_groups(rows)
     assert taken[0] == {7, 40}
+
+
+def test_each_round_only_passes_on_the_keys_that_are_still_apart(spark, monkeypatch):
+    """Made-up copies, each row twice: later rounds get the rows that the one before left, as keys and nodes."""
+    unjoined, passed, left = jaccard._unjoined, [], []
+
+    def recorded(placed, member):
+        passed.append((sorted(placed.columns), placed.count()))
+        found = unjoined(placed, member)
+        left.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard, "_unjoined", recorded)
+    rows = list(enumerate([*edited_copies(2, 8), None]))
+    found = link_similar(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == {(i, *group): 2 for i, group in brute_groups(rows).items()}
+    assert len(passed) > 1 and passed[0][1] > left[0]
+    assert passed[1:] == [(["key", "node"], n) for n in left[:-1]]
